@@ -178,3 +178,24 @@ def copy_tables(spark: SparkSession, source: str, target: str | None = None) ->
     return out.withColumn("status", F.when(F.col("rows_read").isNull(), F.lit("no export"))
                           .when(F.col("rows_rejected") > 0, F.lit("copied with rejects"))
                           .otherwise(F.lit("copied")))
+
+
+def copy_staff_stream(spark: SparkSession, source: str, target: str | None = None,
+                      export_path: str | None = None, max_files_per_trigger: int | None = None
+                      ) -> DataFrame:
+    """Copy staff export files as a stream until all present files are processed.
+
+    Returns the per-server report over everything the stream has written.
+    """
+    from ..sources.schemas import STAFF_SCHEMA
+    from ..streaming.copy_stream import start_copy_stream, stream_report
+    root = target or job_dir(spark, source, "staff_stream")
+    cat = S.read_catalog(spark, source)
+    spec = R.table_spec(cat, *STAFF)
+    path = export_path or f"{source.rstrip('/')}/staff_rows*.parquet"
+    q = start_copy_stream(spark, path, STAFF_SCHEMA, cat, spec, f"{root}/out",
+                          f"{root}/checkpoint", max_files_per_trigger)
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise RuntimeError(str(q.exception()))
+    return stream_report(spark, f"{root}/out")

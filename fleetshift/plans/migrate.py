@@ -69,15 +69,19 @@ def server_rules(cat: Catalog, schema: str, table: str, spec: R.TableSpec) -> Da
                     "server", "full")
 
 
-def classify(raw: DataFrame, cat: Catalog, spec: R.TableSpec, schema: str, table: str
-             ) -> tuple[DataFrame, dict[str, str]]:
+def classify(raw: DataFrame, cat: Catalog, spec: R.TableSpec, schema: str, table: str,
+             starts: DataFrame | None = None) -> tuple[DataFrame, dict[str, str]]:
     """Number, cast, validate and route every row; add ``reasons`` and ``accepted``.
 
+    Missing ids are numbered from ``starts`` (server, start), by default the
+    catalog's next auto-increment value + 1 of each server.
+
     Returns the classified rows (cast columns, partition names, the original
     row as ``_raw``, ``reasons``) and the check clauses Spark could not
     evaluate, with their errors.
     """
-    starts = R.identity_start(cat, schema, table)
+    if starts is None:
+        starts = R.identity_start(cat, schema, table)
     numbered = number_missing_ids(raw, starts)
     keyed = numbered.withColumn("_raw", F.struct(*[F.col(c) for c in raw.columns]))
     extra = [c for c in ("extracted_at",) if c in raw.columns
@@ -106,28 +110,35 @@ def classify(raw: DataFrame, cat: Catalog, spec: R.TableSpec, schema: str, table
 
 
 def _write_servers(classified: DataFrame, target: CopyTarget, spec: R.TableSpec,
-                   extra: list[str]) -> None:
+                   extra: list[str], prefix: tuple[str, ...] = ()) -> None:
+    """Write accepted rows, quarantined rows and the report of the classified servers.
+
+    ``prefix`` names leading partition columns (such as a micro-batch id)
+    that the classified rows carry.
+    """
+    pre = list(prefix)
     rows = classified.filter("accepted").select(
-        *spec.names(), *extra, "server", "partition_name", "subpartition_name")
-    (rows.hint("rebalance", "server", "partition_name", "subpartition_name")
+        *spec.names(), *extra, *pre, "server", "partition_name", "subpartition_name")
+    (rows.hint("rebalance", *pre, "server", "partition_name", "subpartition_name")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("server", "partition_name", "subpartition_name").parquet(target.rows))
+     .partitionBy(*pre, "server", "partition_name", "subpartition_name").parquet(target.rows))
     raw_cols = [f"_raw.{c}" for c in classified.schema["_raw"].dataType.names if c != "server"]
-    (classified.filter(~F.col("accepted")).select("server", *raw_cols, "reasons")
-     .hint("rebalance", "server").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("server").parquet(target.quarantine))
+    (classified.filter(~F.col("accepted")).select(*pre, "server", *raw_cols, "reasons")
+     .hint("rebalance", *pre, "server").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*pre, "server")
+     .parquet(target.quarantine))
     blobs = [f"_raw.{f.name}" for f in classified.schema["_raw"].dataType.fields
              if isinstance(f.dataType, T.BinaryType)]
     size = F.greatest(*[F.octet_length(F.col(b)) for b in blobs]) if len(blobs) > 1 else (
         F.octet_length(F.col(blobs[0])) if blobs else F.lit(None).cast("int"))
-    report = classified.groupBy("server").agg(
+    report = classified.groupBy(*pre, "server").agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.sum(F.when(F.col("accepted"), 1).otherwise(0)).alias("rows_written"),
         F.sum(F.when(~F.col("accepted"), 1).otherwise(0)).alias("rows_rejected"),
         F.sum(F.when(size > V.MAX_BLOB_SIZE, 1).otherwise(0)).alias("rows_over_blob_limit"))
-    (report.select("server", *[F.col(c).cast("bigint") for c in REPORT_COLUMNS[1:]])
+    (report.select(*pre, "server", *[F.col(c).cast("bigint") for c in REPORT_COLUMNS[1:]])
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("server").parquet(target.report))
+     .partitionBy(*pre, "server").parquet(target.report))
 
 
 def _completed(spark: SparkSession, target: CopyTarget) -> DataFrame:

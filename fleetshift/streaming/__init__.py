@@ -1,0 +1 @@
+"""Continuous copies with Structured Streaming."""
