@@ -65,8 +65,13 @@ def spark_type(data_type: Column, column_type: Column, precision: Column,
     """
     t = data_type
     unsigned = F.coalesce(column_type.contains("unsigned"), F.lit(False))
-    dec = F.concat(F.lit("decimal("), precision.cast("string"), F.lit(","),
-                   F.coalesce(scale, F.lit(0)).cast("string"), F.lit(")"))
+    # Where the catalog lacks precision or scale, take them from the full type
+    # text, and otherwise MySQL's defaults for a bare DECIMAL: (10,0).
+    typed_p = F.regexp_extract(column_type, r"^\w+\((\d+)", 1)
+    typed_s = F.regexp_extract(column_type, r"^\w+\(\d+,(\d+)\)", 1)
+    p = F.coalesce(precision, F.when(typed_p != "", typed_p.cast("bigint")), F.lit(10))
+    sc = F.coalesce(scale, F.when(typed_s != "", typed_s.cast("bigint")), F.lit(0))
+    dec = F.concat(F.lit("decimal("), p.cast("string"), F.lit(","), sc.cast("string"), F.lit(")"))
     return (
         F.when(t.isin("tinyint", "year"), F.lit("smallint"))
         .when(t == "smallint", F.when(unsigned, F.lit("int")).otherwise(F.lit("smallint")))
@@ -75,9 +80,7 @@ def spark_type(data_type: Column, column_type: Column, precision: Column,
         .when(t == "bigint",
               F.when(unsigned, F.lit("decimal(20,0)")).otherwise(F.lit("bigint")))
         .when(t.isin(*DECIMAL_TYPES),
-              F.when(precision > 38, F.lit("string"))
-              .when(precision.isNull(), F.lit("decimal(38,18)"))
-              .otherwise(dec))
+              F.when(p > 38, F.lit("string")).otherwise(dec))
         .when(t.isin("float", "double"), F.lit("double"))
         .when(t == "real", F.lit("float"))
         .when(t == "date", F.lit("date"))

@@ -229,8 +229,10 @@ SELECT server, table_schema AS schema, table_name, column_name, data_type, colum
     WHEN data_type = 'mediumint' THEN 'int'
     WHEN data_type = 'int' THEN CASE WHEN contains(column_type, 'unsigned') THEN 'bigint' ELSE 'int' END
     WHEN data_type = 'bigint' THEN CASE WHEN contains(column_type, 'unsigned') THEN 'decimal(20,0)' ELSE 'bigint' END
-    WHEN data_type IN ('decimal', 'dec') THEN CASE WHEN numeric_precision > 38 THEN 'string'
-         ELSE 'decimal(' || numeric_precision || ',' || coalesce(numeric_scale, 0) || ')' END
+    WHEN data_type IN ('decimal', 'dec') THEN CASE
+         WHEN coalesce(numeric_precision, TRY_CAST(nullif(regexp_extract(column_type, '^\w+\((\d+)', 1), '') AS BIGINT), 10) > 38 THEN 'string'
+         ELSE 'decimal(' || coalesce(numeric_precision, TRY_CAST(nullif(regexp_extract(column_type, '^\w+\((\d+)', 1), '') AS BIGINT), 10)
+              || ',' || coalesce(numeric_scale, TRY_CAST(nullif(regexp_extract(column_type, '^\w+\(\d+,(\d+)\)', 1), '') AS BIGINT), 0) || ')' END
     WHEN data_type IN ('float', 'double') THEN 'double'
     WHEN data_type = 'real' THEN 'float'
     WHEN data_type = 'date' THEN 'date'
@@ -291,9 +293,10 @@ JOIN ({C.SEQUENCES_SQL}) s ON s.server = t.server AND s.schema = t.schema
 """
 
 READ_TABLE_SQL = f"""
-SELECT server, ordinal_position AS position, column_name, spark_type,
-       is_nullable = 'YES' AS nullable
-FROM ({PLAN_SPARK_TYPES_SQL.replace("FROM src_columns WHERE table_schema NOT IN",
-                                     "FROM src_columns WHERE table_schema = 'hr' AND table_name = 'staff' AND table_schema NOT IN")
-      .replace("SELECT server, table_schema AS schema,", "SELECT server, ordinal_position, is_nullable, table_schema AS schema,")})
+SELECT server, position, column_name, spark_type, nullable FROM (
+  SELECT p.server, c.ordinal_position AS position, p.column_name, p.spark_type,
+         c.is_nullable = 'YES' AS nullable, p.schema, p.table_name
+  FROM ({PLAN_SPARK_TYPES_SQL}) p JOIN src_columns c ON c.server = p.server
+   AND c.table_schema = p.schema AND c.table_name = p.table_name AND c.column_name = p.column_name)
+WHERE schema = 'hr' AND table_name = 'staff'
 """
