@@ -50,8 +50,8 @@ def scheme_literal(method: str, key: str, partitions: list[dict], sub_key: str |
              else F.lit(None)).cast("array<bigint>").alias("vals"),
             (F.array(*[F.lit(s) for s in p["subs"]]) if p.get("subs")
              else F.lit(None)).cast("array<string>").alias("subs")))
-    k = F.lit(key)
-    sk = F.lit(sub_key).cast("string")
+    k = F.lit(key.strip("`"))
+    sk = F.lit(sub_key.strip("`") if sub_key else None).cast("string")
     return F.struct(F.lit(method).alias("method"), key_function(k).alias("fn"),
                     F.lower(key_column(k)).alias("col"), key_function(sk).alias("sub_fn"),
                     F.lower(key_column(sk)).alias("sub_col"),
@@ -87,10 +87,10 @@ def route(df: DataFrame, scheme: Column, spec: TableSpec) -> DataFrame:
     A NULL scheme, or a method the target cannot take, leaves the row
     unpartitioned and accepted.
     """
-    s = scheme
+    s = F.col("_scheme_r")
     method = s["method"]
     parts = s["parts"]
-    k = _value_of(spec, s["col"], s["fn"], method == "HASH")
+    k = F.col("_key_r")
     by_list = F.filter(parts, lambda p: F.coalesce(F.array_contains(p["vals"], k), F.lit(False)))
     by_range = F.filter(parts, lambda p: ~p["is_default"]
                         & (p["lo"].isNull() | (k >= p["lo"]))
@@ -105,16 +105,21 @@ def route(df: DataFrame, scheme: Column, spec: TableSpec) -> DataFrame:
                                                   F.try_element_at(default, F.lit(1))))
               .when(method == "HASH", F.try_element_at(parts, hash_index.cast("int"))))
     supported = method.isin("LIST", "RANGE", "HASH")
-    sk = _value_of(spec, s["sub_col"], s["sub_fn"], F.lit(True))
-    subs = chosen["subs"]
+    sk = F.col("_subkey_r")
+    subs = F.col("_chosen")["subs"]
     sub_index = F.abs(F.coalesce(sk, F.lit(0)) % F.greatest(F.size(subs), F.lit(1)).cast("bigint")) + 1
     sub_name = F.when(F.size(subs) > 0, F.try_element_at(subs, sub_index.cast("int")))
-    return (df.withColumn("_chosen", chosen)
+    return (df.withColumn("_scheme_r", scheme)
+            .withColumn("_key_r", _value_of(spec, F.col("_scheme_r")["col"], F.col("_scheme_r")["fn"],
+                                            F.col("_scheme_r")["method"] == "HASH"))
+            .withColumn("_subkey_r", _value_of(spec, F.col("_scheme_r")["sub_col"],
+                                               F.col("_scheme_r")["sub_fn"], F.lit(True)))
+            .withColumn("_chosen", chosen)
             .withColumn("partition_name", F.col("_chosen")["name"])
             .withColumn("subpartition_name", F.when(F.col("_chosen").isNotNull(), sub_name))
             .withColumn("route_rejected",
                         F.coalesce(supported & F.col("_chosen").isNull(), F.lit(False)))
-            .drop("_chosen"))
+            .drop("_chosen", "_scheme_r", "_key_r", "_subkey_r"))
 
 
 def count_routed(routed: DataFrame, by_server: bool = True) -> DataFrame:

@@ -230,9 +230,9 @@ SELECT server, table_schema AS schema, table_name, column_name, data_type, colum
     WHEN data_type = 'int' THEN CASE WHEN contains(column_type, 'unsigned') THEN 'bigint' ELSE 'int' END
     WHEN data_type = 'bigint' THEN CASE WHEN contains(column_type, 'unsigned') THEN 'decimal(20,0)' ELSE 'bigint' END
     WHEN data_type IN ('decimal', 'dec') THEN CASE
-         WHEN coalesce(numeric_precision, TRY_CAST(nullif(regexp_extract(column_type, '^\w+\((\d+)', 1), '') AS BIGINT), 10) > 38 THEN 'string'
-         ELSE 'decimal(' || coalesce(numeric_precision, TRY_CAST(nullif(regexp_extract(column_type, '^\w+\((\d+)', 1), '') AS BIGINT), 10)
-              || ',' || coalesce(numeric_scale, TRY_CAST(nullif(regexp_extract(column_type, '^\w+\(\d+,(\d+)\)', 1), '') AS BIGINT), 0) || ')' END
+         WHEN coalesce(numeric_precision, TRY_CAST(nullif(regexp_extract(column_type, '^\\w+\\((\\d+)', 1), '') AS BIGINT), 10) > 38 THEN 'string'
+         ELSE 'decimal(' || coalesce(numeric_precision, TRY_CAST(nullif(regexp_extract(column_type, '^\\w+\\((\\d+)', 1), '') AS BIGINT), 10)
+              || ',' || coalesce(numeric_scale, TRY_CAST(nullif(regexp_extract(column_type, '^\\w+\\(\\d+,(\\d+)\\)', 1), '') AS BIGINT), 0) || ')' END
     WHEN data_type IN ('float', 'double') THEN 'double'
     WHEN data_type = 'real' THEN 'float'
     WHEN data_type = 'date' THEN 'date'
