@@ -147,3 +147,9 @@ def staff_latest(spark: SparkSession, source: str, target: str | None = None) ->
     merged = cut_lineage(merged)
     merged.write.mode("overwrite").parquet(out)
     return spark.read.schema(incoming.schema).parquet(out)
+
+
+def fleet_type_census_sql() -> str:
+    """SQL statement of the type census, reusing the type translation's CASE."""
+    case = P.TRANSLATE_TYPES_SQL.split("data_type AS type_name,", 1)[1].split("AS target_type", 1)[0]
+    return A.FLEET_TYPE_CENSUS_SQL.replace("{target}", case)

@@ -322,3 +322,146 @@ def latest_rows(rows: DataFrame, key=("server", "id"), order=("last_update", "ex
                           *[F.col(c) for c in cols])).alias("_best")
     return (rows.filter(F.col(key[-1]).isNotNull()).groupBy(*key).agg(pick)
             .select(*[F.col("_best")[c].alias(c) for c in cols]))
+
+
+# The same reports written as SQL over the source tables (DuckDB dialect), used
+# by the tests as an independent statement of each result.
+
+ENUM_MEMBERS_SQL = f"""
+SELECT server, table_schema AS schema, table_name, column_name, data_type AS kind,
+       CAST(pos AS INTEGER) AS position, replace(m, '''''', '''') AS member
+FROM (SELECT *, unnest(regexp_extract_all(column_type, '''((?:[^'']|'''')*)''', 1)) AS m,
+             generate_subscripts(regexp_extract_all(column_type, '''((?:[^'']|'''')*)''', 1), 1) AS pos
+      FROM src_columns
+      WHERE data_type IN ('enum', 'set') AND table_schema NOT IN {C.SYSTEM_SCHEMAS_SQL})
+"""
+
+CHARSET_AUDIT_SQL = f"""
+SELECT s.server, s.schema_name AS schema, s.default_character_set_name AS charset,
+       s.default_collation_name AS collation,
+       (SELECT count(*) FROM src_tables t WHERE t.server = s.server
+          AND t.table_schema = s.schema_name AND t.table_type = 'BASE TABLE') AS tables
+FROM src_schemata s
+WHERE s.schema_name NOT IN {C.SYSTEM_SCHEMAS_SQL}
+  AND NOT coalesce(s.default_character_set_name = 'utf8mb4', false)
+"""
+
+NAME_COLLISIONS_SQL = f"""
+SELECT server, schema, name, count(*) AS tables FROM (
+  SELECT server, schema, table_name, index_name AS name FROM ({C.INDEXES_SQL})
+  UNION
+  SELECT server, schema, table_name, constraint_name FROM ({C.KEYS_SQL}))
+GROUP BY server, schema, name HAVING count(*) >= 2
+"""
+
+DROPPED_ROUTINES_SQL = f"""
+SELECT r.server, r.routine_schema AS schema, r.routine_name, r.routine_type,
+       CAST(octet_length(encode(r.routine_definition)) AS BIGINT) AS definition_bytes
+FROM src_routines r
+WHERE r.routine_schema NOT IN {C.SYSTEM_SCHEMAS_SQL}
+  AND NOT EXISTS (SELECT 1 FROM src_parameters p WHERE p.server = r.server
+                  AND p.specific_schema = r.routine_schema AND p.specific_name = r.routine_name
+                  AND p.ordinal_position > 0)
+"""
+
+UNSUPPORTED_PARTITIONING_SQL = f"""
+SELECT server, table_schema AS schema, table_name, first(partition_method) AS partition_method,
+       count(DISTINCT partition_name) AS partitions
+FROM src_partitions
+WHERE partition_name IS NOT NULL AND table_schema NOT IN {C.SYSTEM_SCHEMAS_SQL}
+GROUP BY server, table_schema, table_name
+HAVING bool_or(partition_method IS NULL OR partition_method NOT IN ('LIST', 'RANGE', 'HASH')
+               OR coalesce(subpartition_method <> 'HASH', false))
+"""
+
+SCHEMA_DRIFT_SQL = f"""
+WITH base AS (
+  SELECT DISTINCT server, table_schema, table_name FROM src_tables
+  WHERE table_schema NOT IN {C.SYSTEM_SCHEMAS_SQL} AND table_type = 'BASE TABLE'),
+defs AS (
+  SELECT b.server, b.table_schema, b.table_name,
+         coalesce(CAST(list(struct_pack(p := c.ordinal_position, n := c.column_name,
+                                        t := c.column_type, nl := c.is_nullable,
+                                        d := c.column_default)
+                            ORDER BY c.ordinal_position) FILTER (WHERE c.column_name IS NOT NULL)
+                       AS VARCHAR), '[]') AS def
+  FROM base b LEFT JOIN src_columns c ON c.server = b.server AND c.table_schema = b.table_schema
+   AND c.table_name = b.table_name
+  GROUP BY ALL),
+v AS (SELECT table_schema, table_name, def, count(*) AS n FROM defs GROUP BY ALL)
+SELECT table_schema AS schema, table_name, sum(n) AS servers, count(*) AS variants,
+       max(n) AS common_servers
+FROM v GROUP BY ALL HAVING sum(n) >= 2
+"""
+
+LARGEST_TABLES_SQL = f"""
+SELECT server, CAST(rank AS INTEGER) AS rank, schema, table_name, data_length FROM (
+  SELECT server, table_schema AS schema, table_name, data_length,
+         row_number() OVER (PARTITION BY server ORDER BY data_length DESC NULLS LAST,
+                            table_schema COLLATE "C", table_name COLLATE "C") AS rank
+  FROM src_tables WHERE table_schema NOT IN {C.SYSTEM_SCHEMAS_SQL} AND table_type = 'BASE TABLE')
+WHERE rank <= 10
+"""
+
+STORAGE_ROLLUP_SQL = f"""
+SELECT server, schema,
+       CAST(coalesce(sum(bytes) FILTER (WHERE segment_type = 'TABLE'), 0) AS BIGINT) AS table_bytes,
+       CAST(coalesce(sum(bytes) FILTER (WHERE segment_type = 'INDEX'), 0) AS BIGINT) AS index_bytes
+FROM ({C.SEGMENTS_SQL}) GROUP BY ROLLUP (server, schema)
+"""
+
+FLEET_TYPE_CENSUS_SQL = f"""
+SELECT data_type AS type_name, target_type, count(*) AS columns, count(DISTINCT server) AS servers,
+       count(DISTINCT (server, table_schema, table_name)) AS tables
+FROM (SELECT *, {{target}} AS target_type FROM src_columns
+      WHERE table_schema NOT IN {C.SYSTEM_SCHEMAS_SQL})
+GROUP BY ALL
+"""
+
+LATE_CHANGES_SQL = """
+SELECT server, count(*) AS late_rows, count(DISTINCT id) AS late_ids, max(last_update) AS last_change
+FROM staff_rows WHERE last_update > TIMESTAMP '2026-12-01 02:00:00' GROUP BY server
+"""
+
+EXACT_REPEATS_SQL = """
+SELECT server, sum(n) AS rows, count(*) AS distinct_rows, sum(n) - count(*) AS repeated_rows
+FROM (SELECT server, id, first_name, last_name, email, hired, separated, job_code, store_id,
+             manager_id, grade, skills, salary, photo, last_update, extracted_at, count(*) AS n
+      FROM staff_rows GROUP BY ALL)
+GROUP BY server
+"""
+
+CASE_COLLISIONS_SQL = """
+SELECT server, lower(email) AS folded, count(DISTINCT email) AS spellings, count(*) AS rows
+FROM staff_rows WHERE email IS NOT NULL
+GROUP BY server, lower(email) HAVING count(DISTINCT email) >= 2
+"""
+
+CHECK_BLOB_SIZE_SQL = """
+SELECT server, count(*) FILTER (WHERE octet_length(photo) > 32767) AS over_limit_rows,
+       max(octet_length(photo)) AS max_bytes
+FROM staff_rows GROUP BY server
+"""
+
+IDENTITY_COLLISIONS_SQL = """
+WITH st AS (SELECT server, max(auto_increment) + 1 AS start FROM src_tables
+            WHERE table_schema = 'hr' AND table_name = 'staff' AND table_type = 'BASE TABLE'
+            GROUP BY server),
+per AS (SELECT server, max(id) AS max_supplied_id, count(*) FILTER (WHERE id IS NULL) AS missing_ids
+        FROM staff_rows GROUP BY server)
+SELECT per.server, st.start, per.max_supplied_id, per.missing_ids,
+       CASE WHEN st.start IS NULL THEN NULL
+            ELSE (SELECT count(DISTINCT s.id) FROM staff_rows s WHERE s.server = per.server
+                  AND s.id BETWEEN st.start AND st.start + per.missing_ids - 1) END AS colliding_ids
+FROM per LEFT JOIN st ON st.server = per.server
+"""
+
+PRUNE_PARTITIONS_SQL = f"""
+SELECT server, partition_name FROM ({C.PARTITIONS_SQL})
+WHERE schema = 'hr' AND table_name = 'staff' AND (
+  NOT (type = 'RANGE' AND lower(key) IN ('year(`hired`)', 'unix_timestamp(`hired`)'))
+  OR ((("values"[1] = 'MINVALUE') OR TRY_CAST("values"[1] AS BIGINT) <
+        CASE WHEN lower(key) = 'year(`hired`)' THEN 2010 ELSE epoch(DATE '2010-01-01') END)
+      AND (("values"[2] = 'MAXVALUE') OR TRY_CAST("values"[2] AS BIGINT) >
+        CASE WHEN lower(key) = 'year(`hired`)' THEN 2005 ELSE epoch(DATE '2005-01-01') END)))
+"""
