@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import catalog as C
 from ..sources import catalog as S
-from ..workspace import job_dir
+from ..workspace import job_dir, run_concurrently
 
 
 def _cat(spark: SparkSession, source: str) -> S.Catalog:
@@ -115,17 +115,25 @@ def build_catalog(spark: SparkSession, source: str, target: str | None = None,
     if snapshot_dir is None:
         S.snapshot_catalog(spark, source, snap)
     cat = S.read_snapshot(spark, snap)
-    counts = []
-    for name, fn in C.CATALOG_VIEWS.items():
-        path = f"{out}/{name}"
-        (fn(cat).hint("rebalance", "server").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("server").parquet(path))
-        counts.append(spark.read.parquet(path).groupBy("server")
-                      .agg(F.count(F.lit(1)).alias("rows"))
-                      .select("server", F.lit(name).alias("catalog_view"), "rows"))
+    write_catalog_tables(cat, out)
+    counts = [spark.read.parquet(f"{out}/{name}").groupBy("server")
+              .agg(F.count(F.lit(1)).alias("rows"))
+              .select("server", F.lit(name).alias("catalog_view"), "rows")
+              for name in C.CATALOG_VIEWS]
     return reduce(DataFrame.unionByName, counts)
 
 
+def write_catalog_tables(cat: S.Catalog, out: str) -> None:
+    """Write the eighteen catalog tables partitioned by server, submitted together."""
+    def write(name, fn):
+        def go():
+            (fn(cat).hint("rebalance", "server").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("server")
+             .parquet(f"{out}/{name}"))
+        return go
+    run_concurrently([write(n, f) for n, f in C.CATALOG_VIEWS.items()])
+
+
 def fleet_summary(cat: S.Catalog) -> DataFrame:
     """Per-server counts of schemas, tables, views, routines and triggers, bytes and hours."""
     def count(df: DataFrame, name: str) -> DataFrame:

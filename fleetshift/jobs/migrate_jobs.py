@@ -110,10 +110,8 @@ def migrate_fleet(spark: SparkSession, source: str, target: str | None = None) -
     snap = f"{root}/catalog"
     S.snapshot_catalog(spark, source, snap)
     cat = S.read_snapshot(spark, snap)
-    for name, fn in C.CATALOG_VIEWS.items():
-        (fn(cat).hint("rebalance", "server").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("server")
-         .parquet(f"{root}/catalog_tables/{name}"))
+    from .catalog_jobs import write_catalog_tables
+    write_catalog_tables(cat, f"{root}/catalog_tables")
     P.write_plan(cat, f"{root}/plan")
     copy_dir = f"{root}/staff_copy"
     report, _, spec = _copy(spark, source, cat, copy_dir)

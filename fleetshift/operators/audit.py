@@ -145,9 +145,11 @@ PROFILE_COLUMNS = ("id", "first_name", "last_name", "email", "hired", "separated
 def column_profile(rows: DataFrame, columns=PROFILE_COLUMNS, rsd: float = 0.01) -> DataFrame:
     """Per server and column: rows, NULLs, approximate distinct values and longest value.
 
-    One aggregation per server computes all columns at once (HyperLogLog++
-    sketches for distinct counts, merged map-side); the result is unpivoted.
-    Lengths are characters for text and bytes for binary.
+    NULLs and lengths (characters for text, bytes for binary) come from one
+    aggregation per server.  Distinct values are estimated with one
+    HyperLogLog++ sketch per (server, column): the rows are unpivoted into
+    (column, 64-bit hash of the value) pairs, and the sketches are merged
+    map-side, so only sketches are shuffled, never the values.
     """
     types = dict(rows.dtypes)
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -156,15 +158,23 @@ def column_profile(rows: DataFrame, columns=PROFILE_COLUMNS, rsd: float = 0.01)
         length = (F.char_length(col) if types[c] == "string"
                   else F.octet_length(col) if types[c] == "binary" else None)
         aggs += [F.sum(F.when(col.isNull(), 1).otherwise(0)).alias(f"_n{i}"),
-                 F.approx_count_distinct(col, rsd).alias(f"_d{i}"),
                  (F.max(length) if length is not None else F.lit(None)).cast("bigint").alias(f"_l{i}")]
     per = rows.groupBy("server").agg(*aggs)
     long = per.select("server", "_rows", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").cast("bigint").alias("nulls"),
-                 F.col(f"_d{i}").cast("double").alias("distinct_estimate"),
                  F.col(f"_l{i}").alias("max_length")) for i, c in enumerate(columns)])).alias("x"))
-    return long.select("server", "x.column_name", F.col("_rows").cast("bigint").alias("rows"),
-                       "x.nulls", "x.distinct_estimate", "x.max_length")
+    hashed = rows.select("server", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"),
+                 F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"))
+        for c in columns])).alias("v")).select("server", "v.column_name", "v.h")
+    distinct = (hashed.filter(F.col("h").isNotNull()).groupBy("server", "column_name")
+                .agg(F.approx_count_distinct("h", rsd).cast("double").alias("distinct_estimate")))
+    return (long.select("server", "x.column_name", F.col("_rows").cast("bigint").alias("rows"),
+                        "x.nulls", "x.max_length")
+            .join(distinct, ["server", "column_name"], "left")
+            .select("server", "column_name", "rows", "nulls",
+                    F.coalesce("distinct_estimate", F.lit(0.0)).alias("distinct_estimate"),
+                    "max_length"))
 
 
 def salary_quantiles(cast: DataFrame, column: str = "salary", accuracy: int = 100000) -> DataFrame:

@@ -34,7 +34,7 @@ from ..operators import layout as L
 from ..operators import validate as V
 from ..operators.convert import cast_columns, number_missing_ids
 from ..sources.catalog import Catalog
-from ..workspace import checked_broadcast, cut_lineage
+from ..workspace import checked_broadcast, cut_lineage, run_concurrently
 from . import rules as R
 from .log import LOG_SCHEMA, append_log, log_rows
 
@@ -119,14 +119,18 @@ def _write_servers(classified: DataFrame, target: CopyTarget, spec: R.TableSpec,
     pre = list(prefix)
     rows = classified.filter("accepted").select(
         *spec.names(), *extra, *pre, "server", "partition_name", "subpartition_name")
-    (rows.hint("rebalance", *pre, "server", "partition_name", "subpartition_name")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*pre, "server", "partition_name", "subpartition_name").parquet(target.rows))
+
+    def write_rows():
+        (rows.hint("rebalance", *pre, "server", "partition_name", "subpartition_name")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*pre, "server", "partition_name", "subpartition_name").parquet(target.rows))
     raw_cols = [f"_raw.{c}" for c in classified.schema["_raw"].dataType.names if c != "server"]
-    (classified.filter(~F.col("accepted")).select(*pre, "server", *raw_cols, "reasons")
-     .hint("rebalance", *pre, "server").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*pre, "server")
-     .parquet(target.quarantine))
+
+    def write_quarantine():
+        (classified.filter(~F.col("accepted")).select(*pre, "server", *raw_cols, "reasons")
+         .hint("rebalance", *pre, "server").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*pre, "server")
+         .parquet(target.quarantine))
     blobs = [f"_raw.{f.name}" for f in classified.schema["_raw"].dataType.fields
              if isinstance(f.dataType, T.BinaryType)]
     size = F.greatest(*[F.octet_length(F.col(b)) for b in blobs]) if len(blobs) > 1 else (
@@ -136,9 +140,12 @@ def _write_servers(classified: DataFrame, target: CopyTarget, spec: R.TableSpec,
         F.sum(F.when(F.col("accepted"), 1).otherwise(0)).alias("rows_written"),
         F.sum(F.when(~F.col("accepted"), 1).otherwise(0)).alias("rows_rejected"),
         F.sum(F.when(size > V.MAX_BLOB_SIZE, 1).otherwise(0)).alias("rows_over_blob_limit"))
-    (report.select(*pre, "server", *[F.col(c).cast("bigint") for c in REPORT_COLUMNS[1:]])
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*pre, "server").parquet(target.report))
+
+    def write_report():
+        (report.select(*pre, "server", *[F.col(c).cast("bigint") for c in REPORT_COLUMNS[1:]])
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*pre, "server").parquet(target.report))
+    run_concurrently([write_rows, write_quarantine, write_report])
 
 
 def _completed(spark: SparkSession, target: CopyTarget) -> DataFrame:

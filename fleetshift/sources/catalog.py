@@ -93,18 +93,28 @@ def snapshot_catalog(spark: SparkSession, source_dir: str, snapshot_dir: str
     counts per (server, catalog_table), read back from the snapshot, and the
     list of (table, error) failures.
     """
+    from ..workspace import run_concurrently
+
     failures: list[tuple[str, str]] = []
-    counts = []
+    targets = {}
+    frames = {}
     for name in CATALOG_TABLES:
-        target = f"{snapshot_dir.rstrip('/')}/snapshot/{name}"
         try:
-            df = read_validated(spark, f"{source_dir.rstrip('/')}/{name}.parquet", name)
+            frames[name] = read_validated(spark, f"{source_dir.rstrip('/')}/{name}.parquet", name)
+            targets[name] = f"{snapshot_dir.rstrip('/')}/snapshot/{name}"
         except Exception as exc:  # one bad table must not stop the others
             failures.append((name, str(exc).splitlines()[0][:500]))
-            continue
-        (df.hint("rebalance", "server").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("server").parquet(target))
+
+    def write(name):
+        def go():
+            (frames[name].hint("rebalance", "server").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .partitionBy("server").parquet(targets[name]))
+        return go
+
+    run_concurrently([write(n) for n in frames])
+    counts = []
+    for name, target in targets.items():
         stored = spark.read.schema(CATALOG_SCHEMAS[name]).parquet(target)
         counts.append(stored.groupBy("server").agg(F.count(F.lit(1)).alias("rows"))
                       .select("server", F.lit(name).alias("catalog_table"), "rows"))

@@ -64,3 +64,18 @@ def checked_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
 
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def run_concurrently(actions, max_workers: int = 8) -> list:
+    """Run independent Spark actions (callables) from several threads at once.
+
+    Many small jobs, such as writing each catalog table, otherwise leave most
+    cores idle while each job's few tasks run; submitted together, their
+    tasks share the cluster.  Results come back in order; the first error is
+    raised after all actions finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(a) for a in actions]
+    return [f.result() for f in futures]
