@@ -79,7 +79,22 @@ def partition_log(cat: S.Catalog) -> DataFrame:
                     F.concat_ws(": ", F.lit("copied unpartitioned"),
                                 F.concat(F.lit("method "), F.coalesce("partition_method", F.lit("NULL")),
                                          F.lit(" is not supported"))).alias("error_message"),
-                    F.lit(1).cast("bigint").alias("failed_count"))
+                    F.lit(1).cast("bigint").alias("failed_count"),
+                    F.concat(F.lit("PARTITION BY "), F.coalesce("partition_method", F.lit("NULL")))
+                    .alias("failed_sql"))
+
+
+LOG_COLUMNS = ["server", "operation", "schema_name", "object_name", "error_message", "failed_count"]
+
+
+def copy_log(report: DataFrame) -> DataFrame:
+    """One log row per server whose copy rejected rows."""
+    return report.filter(F.col("rows_rejected") > 0).select(
+        "server", F.lit("copy rows").alias("operation"), F.lit(STAFF[0]).alias("schema_name"),
+        F.lit(STAFF[1]).alias("object_name"),
+        F.lit("rows rejected: see quarantine of hr.staff").alias("error_message"),
+        F.col("rows_rejected").alias("failed_count"),
+        F.lit("cast, NOT NULL, CHECK, enum, set and partition rules of hr.staff").alias("failed_sql"))
 
 
 def migrate_log(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -87,15 +102,10 @@ def migrate_log(spark: SparkSession, source: str, target: str | None = None) ->
     out = target or job_dir(spark, source, "staff_copy")
     cat = S.read_catalog(spark, source)
     report, _, _ = _copy(spark, source, cat, out)
-    ident = I.identity_log(I.migrate_identity(cat))
-    copy_rows = report.filter(F.col("rows_rejected") > 0).select(
-        "server", F.lit("copy rows").alias("operation"), F.lit(STAFF[0]).alias("schema_name"),
-        F.lit(STAFF[1]).alias("object_name"),
-        F.lit("rows rejected: see quarantine of hr.staff").alias("error_message"),
-        F.col("rows_rejected").alias("failed_count"))
-    log = reduce(DataFrame.unionByName, [ident, partition_log(cat), copy_rows])
+    log = reduce(DataFrame.unionByName,
+                 [I.identity_log(I.migrate_identity(cat)), partition_log(cat), copy_log(report)])
     append_log(log, job_dir(spark, source, "migration") + "/log")
-    return log
+    return log.select(*LOG_COLUMNS)
 
 
 def migrate_fleet(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -118,13 +128,8 @@ def migrate_fleet(spark: SparkSession, source: str, target: str | None = None) -
     checks = M.post_load_checks(spark, cat, spec, copy_dir)
     M.record_identity(spark, cat, spec, copy_dir)
     ident = I.migrate_identity(cat)
-    log = reduce(DataFrame.unionByName, [
-        I.identity_log(ident), partition_log(cat),
-        report.filter(F.col("rows_rejected") > 0).select(
-            "server", F.lit("copy rows").alias("operation"), F.lit(STAFF[0]).alias("schema_name"),
-            F.lit(STAFF[1]).alias("object_name"),
-            F.lit("rows rejected: see quarantine of hr.staff").alias("error_message"),
-            F.col("rows_rejected").alias("failed_count"))])
+    log = reduce(DataFrame.unionByName,
+                 [I.identity_log(ident), partition_log(cat), copy_log(report)])
     append_log(log, f"{root}/log")
 
     def per_server(df: DataFrame, name: str, value=None) -> DataFrame:

@@ -163,7 +163,7 @@ def plan_tables(cat: Catalog) -> dict[str, DataFrame]:
         "checks": C.checks(cat).select("*", flag),
         "foreign_keys": C.foreign_keys(cat).select("*", flag),
         "indexes": C.indexes(cat).select("*", flag),
-        "index_columns": C.index_columns(cat),
+        "index_columns": C.index_columns(cat).select("*", flag),
         "partitions": parts.select("*", flag),
         "subpartitions": subs.select("*", flag),
         "sequences": C.sequences(cat).select("*", flag),
@@ -194,7 +194,10 @@ def stage_plan(cat: Catalog, plan_dir: str | None = None) -> DataFrame:
 
 
 def read_table_columns(cat: Catalog, schema: str = "hr", table: str = "staff") -> DataFrame:
-    """Typed, ordered column list with which ``schema.table`` of each server is read."""
+    """Typed, ordered column list with which ``schema.table`` of each server is read.
+
+    ``sources.rows.typed_columns`` applies such a list to the exported rows.
+    """
     c = cat.columns.filter((F.col("table_schema") == schema) & (F.col("table_name") == table))
     return c.select("server", F.col("ordinal_position").alias("position"), "column_name",
                     _spark_type().alias("spark_type"),

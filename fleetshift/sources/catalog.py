@@ -80,7 +80,12 @@ def read_validated(spark: SparkSession, path: str, name: str) -> DataFrame:
             cols.append(F.col(got.name).cast(f.dataType).alias(f.name))
     if problems:
         raise CatalogSchemaError(f"{name}: " + "; ".join(problems))
-    return actual.select(*cols)
+    out = actual.select(*cols)
+    for column, value in OPTIONAL_COLUMNS.get(name, {}).items():
+        if value is not None:
+            # rows of servers that lack the column carry NULL; give them its value
+            out = out.withColumn(column, F.coalesce(F.col(column), F.lit(value)))
+    return out
 
 
 def snapshot_catalog(spark: SparkSession, source_dir: str, snapshot_dir: str

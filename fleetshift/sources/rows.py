@@ -14,3 +14,37 @@ from .schemas import STAFF_SCHEMA
 
 def read_staff(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(STAFF_SCHEMA).parquet(f"{root.rstrip('/')}/staff_rows.parquet")
+
+
+def typed_columns(df: DataFrame, columns) -> DataFrame:
+    """Select ``columns`` in order, cast, renamed, with per-column options as metadata.
+
+    ``columns`` lists dicts with ``source`` (matched without regard to case),
+    ``name`` (the target name), ``spark_type``, ``nullable`` and optional
+    ``options`` (such as ``{"max_blob_size": "32767"}``), which travel with the
+    schema in each field's metadata.  Values that do not fit become NULL.
+    """
+    from pyspark.sql import functions as F
+
+    lookup = {c.lower(): c for c in df.columns}
+    out = []
+    for c in columns:
+        src = lookup.get(c["source"].lower())
+        value = F.col(src).try_cast(c["spark_type"]) if src else F.lit(None).cast(c["spark_type"])
+        meta = {"source_name": c["source"], "nullable": bool(c.get("nullable", True)),
+                **{k: str(v) for k, v in (c.get("options") or {}).items()}}
+        out.append(value.alias(c["name"], metadata=meta))
+    return df.select(*out)
+
+
+def jdbc_read_options(url: str, table: str, partition_column: str, lower: int, upper: int,
+                      partitions: int, fetch_size: int = 1000, **extra) -> dict:
+    """Options for a partitioned ``spark.read.format("jdbc")`` scan of one source table.
+
+    Spark splits [lower, upper] of ``partition_column`` into ``partitions``
+    ranges and reads them in parallel; rows outside the bounds still go to
+    the first and last range, so the bounds only balance the split.
+    """
+    return {"url": url, "dbtable": table, "partitionColumn": partition_column,
+            "lowerBound": str(lower), "upperBound": str(upper), "numPartitions": str(partitions),
+            "fetchsize": str(fetch_size), **{k: str(v) for k, v in extra.items()}}

@@ -159,3 +159,29 @@ def test_cast_errors_for_made_up_rows(spark):
         (None, None, None, ["hired", "salary"]),
         (-1, None, Decimal("-1.50"), ["hired"]),
     ]
+
+
+def test_typed_columns_order_names_types_and_options(spark, sf001):
+    from fleetshift.jobs import plan_jobs
+    from fleetshift.sources.rows import read_staff, typed_columns
+    plan = (plan_jobs.read_table(spark, sf001).filter(F.col("server") == "core01.fleet.test")
+            .orderBy("position").collect())
+    cols = [{"source": r["column_name"].upper(), "name": f"t_{r['column_name']}",
+             "spark_type": r["spark_type"], "nullable": r["nullable"],
+             "options": {"max_blob_size": 32767} if r["spark_type"] == "binary" else None}
+            for r in plan]
+    df = typed_columns(read_staff(spark, sf001), cols)
+    assert df.columns == [f"t_{r['column_name']}" for r in plan]
+    types = dict(df.dtypes)
+    assert types["t_id"] == "int" and types["t_salary"] == "decimal(9,2)"
+    assert types["t_hired"] == "date" and types["t_photo"] == "binary"
+    assert df.schema["t_photo"].metadata["max_blob_size"] == "32767"
+    assert df.count() == B.table(sf001, "staff_rows").shape[0]
+
+
+def test_snapshot_fills_missing_visibility(spark, odd):
+    from fleetshift.sources.catalog import read_validated
+    df = read_validated(spark, os.path.join(odd, "src_statistics.parquet"), "src_statistics")
+    assert df.filter(F.col("is_visible").isNull()).count() == 0
+    raw = B.table(odd, "src_statistics")
+    assert df.count() == raw.shape[0]
