@@ -204,8 +204,12 @@ def schema_drift(cat: Catalog) -> DataFrame:
     base = (cat.tables.filter(user_schema("table_schema") & (F.col("table_type") == "BASE TABLE"))
             .select("server", "table_schema", "table_name").distinct())
     col = F.struct("ordinal_position", "column_name", "column_type", "is_nullable", "column_default")
+    ordered = F.array_sort(F.collect_list(col))
     defs = (cat.columns.groupBy("server", "table_schema", "table_name")
-            .agg(F.to_json(F.array_sort(F.collect_list(col))).alias("definition")))
+            .agg(F.to_json(F.transform(ordered, lambda c: F.struct(
+                c["column_name"].alias("n"), c["column_type"].alias("t"),
+                c["is_nullable"].alias("nl"), c["column_default"].alias("d"))))
+                 .alias("definition")))
     per = base.join(defs, ["server", "table_schema", "table_name"], "left") \
         .withColumn("definition", F.coalesce("definition", F.lit("[]")))
     variants = (per.groupBy("table_schema", "table_name", "definition")
@@ -390,11 +394,12 @@ WITH base AS (
   WHERE table_schema NOT IN {C.SYSTEM_SCHEMAS_SQL} AND table_type = 'BASE TABLE'),
 defs AS (
   SELECT b.server, b.table_schema, b.table_name,
-         coalesce(CAST(list(struct_pack(p := c.ordinal_position, n := c.column_name,
+         coalesce(CAST(list(struct_pack(n := c.column_name,
                                         t := c.column_type, nl := c.is_nullable,
                                         d := c.column_default)
-                            ORDER BY c.ordinal_position) FILTER (WHERE c.column_name IS NOT NULL)
-                       AS VARCHAR), '[]') AS def
+                            ORDER BY c.ordinal_position, c.column_name, c.column_type,
+                                     c.is_nullable, c.column_default)
+                       FILTER (WHERE c.column_name IS NOT NULL) AS VARCHAR), '[]') AS def
   FROM base b LEFT JOIN src_columns c ON c.server = b.server AND c.table_schema = b.table_schema
    AND c.table_name = b.table_name
   GROUP BY ALL),
