@@ -153,3 +153,24 @@ def fleet_type_census_sql() -> str:
     """SQL statement of the type census, reusing the type translation's CASE."""
     case = P.TRANSLATE_TYPES_SQL.split("data_type AS type_name,", 1)[1].split("AS target_type", 1)[0]
     return A.FLEET_TYPE_CENSUS_SQL.replace("{target}", case)
+
+
+def orphan_references(spark: SparkSession, source: str) -> DataFrame:
+    return A.orphan_references(read_catalog(spark, source))
+
+
+def jdbc_read_plan(spark: SparkSession, source: str) -> DataFrame:
+    return A.jdbc_read_plan(read_catalog(spark, source))
+
+
+def quarantine_summary(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Rejected staff rows per server and reason, from the staff copy's quarantine.
+
+    Runs (or resumes) the copy first, so the quarantine is complete.
+    """
+    from ..plans.migrate import CopyTarget
+    from .migrate_jobs import copy_staff
+    out = target or job_dir(spark, source, "staff_copy")
+    servers = copy_staff(spark, source, out).select("server")
+    q = spark.read.parquet(CopyTarget(out).quarantine).join(servers, "server", "left_semi")
+    return A.quarantine_summary(q)

@@ -18,6 +18,7 @@ from ..functions.values import valid_date
 from ..sources.catalog import Catalog
 from ..workspace import checked_broadcast, cut_lineage
 from . import catalog as C
+from .catalog import ceil_div
 
 
 def cast_failures(cast: DataFrame) -> DataFrame:
@@ -480,3 +481,88 @@ WHERE schema = 'hr' AND table_name = 'staff' AND (
       AND (("values"[2] = 'MAXVALUE') OR TRY_CAST("values"[2] AS BIGINT) >
         CASE WHEN lower(key) = 'year(`hired`)' THEN 2005 ELSE epoch(DATE '2005-01-01') END)))
 """
+
+
+def orphan_references(cat: Catalog) -> DataFrame:
+    """Foreign keys whose referenced table or columns do not exist on the same server.
+
+    Such keys cannot be created on the target.  One row per foreign key, with
+    what is missing ('table' or 'column') and the missing columns.
+    """
+    fk = C.foreign_keys(cat)
+    tb = C.tables(cat).select("server", F.col("schema").alias("remote_schema"),
+                              F.col("table_name").alias("remote_table"))
+    cols = C.columns(cat).select("server", F.col("schema").alias("remote_schema"),
+                                 F.col("table_name").alias("remote_table"),
+                                 F.col("column_name").alias("remote_column"))
+    key = ["server", "remote_schema", "remote_table"]
+    no_table = fk.join(tb, key, "left_anti").withColumn("missing", F.lit("table"))
+    no_column = (fk.join(tb, key, "left_semi").join(cols, key + ["remote_column"], "left_anti")
+                 .withColumn("missing", F.lit("column")))
+    return (no_table.unionByName(no_column)
+            .groupBy("server", "schema", "table_name", "constraint_name", "remote_schema",
+                     "remote_table", "missing")
+            .agg(F.array_join(F.array_sort(F.collect_set("remote_column")), ",")
+                 .alias("missing_columns")))
+
+
+# Bytes of source data per parallel JDBC read task.
+READ_SPLIT_BYTES = 128 * 1024 * 1024
+
+
+def jdbc_read_plan(cat: Catalog, split_bytes: int = READ_SPLIT_BYTES) -> DataFrame:
+    """How to read each base table in parallel over JDBC.
+
+    A table whose primary key is one integer column is split on it into
+    ranges of about ``split_bytes`` of data, between 1 and the last id given
+    out (auto_increment - 1, else the row count); other tables are read by
+    one task.
+    """
+    from ..functions.types import spark_type
+    t = cat.tables.filter(user_schema("table_schema") & (F.col("table_type") == "BASE TABLE")) \
+        .select("server", F.col("table_schema").alias("schema"), "table_name", "auto_increment",
+                "table_rows", "data_length")
+    pk = (C.keys(cat).filter("is_primary").groupBy("server", "schema", "table_name")
+          .agg(F.count(F.lit(1)).alias("n"), F.first("column_name").alias("column_name"))
+          .filter(F.col("n") == 1).drop("n"))
+    typed = cat.columns.select(
+        "server", F.col("table_schema").alias("schema"), "table_name", "column_name",
+        spark_type(F.col("data_type"), F.col("column_type"), F.col("numeric_precision"),
+                   F.col("numeric_scale")).alias("spark_type"))
+    key = (pk.join(typed, ["server", "schema", "table_name", "column_name"])
+           .filter(F.col("spark_type").isin("smallint", "int", "bigint"))
+           .select("server", "schema", "table_name", F.col("column_name").alias("partition_column")))
+    j = t.join(key, ["server", "schema", "table_name"], "left")
+    upper = F.greatest(F.coalesce(F.col("auto_increment") - 1, F.col("table_rows"), F.lit(1)),
+                       F.lit(1))
+    parts = F.greatest(F.lit(1), ceil_div(F.coalesce("data_length", F.lit(0)), split_bytes))
+    has_key = F.col("partition_column").isNotNull()
+    return j.select(
+        "server", "schema", "table_name", "partition_column",
+        F.when(has_key, F.lit(1).cast("bigint")).alias("lower_bound"),
+        F.when(has_key, upper.cast("bigint")).alias("upper_bound"),
+        F.when(has_key, parts).otherwise(F.lit(1)).cast("int").alias("num_partitions"))
+
+
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Rejected rows per server and reason; a row with several reasons counts for each."""
+    r = quarantine.select("server", F.explode("reasons").alias("reason"))
+    return (r.groupBy("server", F.split("reason", ":", 2)[0].alias("kind"),
+                      F.split("reason", ":", 2)[1].alias("object"))
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
+ORPHAN_REFERENCES_SQL = f"""
+WITH fk AS ({C.FOREIGN_KEYS_SQL}), t AS ({C.TABLES_SQL}), c AS ({C.COLUMNS_SQL}),
+m AS (
+  SELECT fk.*, CASE WHEN NOT EXISTS (SELECT 1 FROM t WHERE t.server = fk.server
+                       AND t.schema = fk.remote_schema AND t.table_name = fk.remote_table)
+                    THEN 'table'
+                    WHEN NOT EXISTS (SELECT 1 FROM c WHERE c.server = fk.server
+                       AND c.schema = fk.remote_schema AND c.table_name = fk.remote_table
+                       AND c.column_name = fk.remote_column) THEN 'column' END AS missing
+  FROM fk)
+SELECT server, schema, table_name, constraint_name, remote_schema, remote_table, missing,
+       array_to_string(list_sort(list(DISTINCT remote_column)), ',') AS missing_columns
+FROM m WHERE missing IS NOT NULL GROUP BY ALL
+"""

@@ -25,9 +25,48 @@ CASES = {
     "check_blob_size": (row_jobs.check_blob_size, A.CHECK_BLOB_SIZE_SQL),
     "identity_collisions": (audit_jobs.identity_collisions, A.IDENTITY_COLLISIONS_SQL),
     "prune_partitions": (audit_jobs.prune_partitions, A.PRUNE_PARTITIONS_SQL),
+    "orphan_references": (audit_jobs.orphan_references, A.ORPHAN_REFERENCES_SQL),
 }
 
 
+def test_jdbc_read_plan_bounds(spark, sf001):
+    import math
+
+    from . import brute as B
+    plan = {(r["server"], r["schema"], r["table_name"]): r
+            for r in audit_jobs.jdbc_read_plan(spark, sf001).collect()}
+    tables = B.table(sf001, "src_tables")
+    base = tables[(tables.table_type == "BASE TABLE")
+                  & ~tables.table_schema.isin(["information_schema", "mysql", "performance_schema",
+                                               "sys"])]
+    assert set(plan) == set(zip(base.server, base.table_schema, base.table_name))
+    for key, r in plan.items():
+        if r["partition_column"] is None:
+            assert r["num_partitions"] == 1 and r["lower_bound"] is None
+        else:
+            t = base[(base.server == key[0]) & (base.table_schema == key[1])
+                     & (base.table_name == key[2])].iloc[0]
+            assert r["num_partitions"] == max(1, math.ceil((t.data_length or 0) / (128 * 2**20)))
+            assert r["upper_bound"] >= r["lower_bound"] == 1
+
+
+def test_quarantine_summary_covers_rejects(spark, sf001):
+    import tempfile
+
+    from fleetshift.jobs import migrate_jobs
+    target = tempfile.mkdtemp(prefix="run-q-")
+    report = {r["server"]: r["rows_rejected"]
+              for r in migrate_jobs.copy_staff(spark, sf001, target).collect()}
+    summary = audit_jobs.quarantine_summary(spark, sf001, target).collect()
+    per_server = {}
+    for r in summary:
+        per_server[r["server"]] = per_server.get(r["server"], 0) + r["rows"]
+        assert r["kind"] in ("cast", "not_null", "check", "enum", "set", "partition")
+    for server, rejected in report.items():
+        assert per_server.get(server, 0) >= rejected
+
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_audit_matches_sql(spark, request, name, folder):
