@@ -85,17 +85,19 @@ def check_predicates(cast: DataFrame, rules: DataFrame) -> tuple[DataFrame, dict
             bad)
 
 
-def violated_checks(cast: DataFrame, rules: DataFrame, clauses: dict[str, Column]) -> Column:
+def violated_checks(clauses: dict[str, Column], checks: str = "_checks") -> Column:
     """Per-row array of names of the row's server's checks that are FALSE.
 
-    ``cast`` must carry ``_checks``: the server's array of (constraint_name,
-    clause) structs.  Each clause is evaluated once and looked up by text.
+    The rows must carry ``checks``: their server's array of (constraint_name,
+    clause) structs.  Each distinct clause is evaluated once per row and
+    looked up by its text.
     """
     if not clauses:
         return F.array().cast("array<string>")
     flags = F.create_map(*[x for cl, e in clauses.items()
                            for x in (F.lit(cl), e.eqNullSafe(F.lit(False)))])
-    hit = F.filter(F.coalesce(F.col("_checks"), F.array().cast("array<struct<constraint_name:string,clause:string>>")),
+    empty = F.array().cast("array<struct<constraint_name:string,clause:string>>")
+    hit = F.filter(F.coalesce(F.col(checks), empty),
                    lambda c: F.coalesce(F.try_element_at(flags, c["clause"]), F.lit(False)))
     return F.transform(hit, lambda c: c["constraint_name"])
 

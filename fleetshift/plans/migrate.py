@@ -101,7 +101,7 @@ def classify(raw: DataFrame, cat: Catalog, spec: R.TableSpec, schema: str, table
     reasons = F.concat(
         F.transform("cast_errors", lambda c: F.concat(F.lit("cast:"), c)),
         F.array_compact(F.array(*nn, *members)) if nn or members else empty,
-        F.transform(V.violated_checks(routed, None, ok), lambda n: F.concat(F.lit("check:"), n)),
+        F.transform(V.violated_checks(ok), lambda n: F.concat(F.lit("check:"), n)),
         F.when(F.col("route_rejected"), F.array(F.lit("partition:none"))).otherwise(empty))
     out = routed.withColumn("reasons", reasons).withColumn("accepted", F.size("reasons") == 0)
     keep = ["server", *spec.names(), *extra, "had_id", "partition_name", "subpartition_name",

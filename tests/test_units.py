@@ -185,3 +185,28 @@ def test_snapshot_fills_missing_visibility(spark, odd):
     assert df.filter(F.col("is_visible").isNull()).count() == 0
     raw = B.table(odd, "src_statistics")
     assert df.count() == raw.shape[0]
+
+
+def test_snapshot_skips_and_logs_a_malformed_table(spark, sf001):
+    """A made-up source folder where one catalog file has a wrong column type."""
+    import shutil
+
+    import pyarrow as pa
+
+    from fleetshift.jobs import catalog_jobs
+    src = tempfile.mkdtemp(prefix="run-src-")
+    for f in glob.glob(os.path.join(sf001, "src_*.parquet")):
+        shutil.copy(f, src)
+    t = pq.read_table(os.path.join(src, "src_triggers.parquet"))
+    bad = t.set_column(t.schema.get_field_index("action_order"), "action_order",
+                       pa.array([str(v) for v in t.column("action_order").to_pylist()]))
+    pq.write_table(bad, os.path.join(src, "src_triggers.parquet"))
+    snap = tempfile.mkdtemp(prefix="run-snap-")
+    counts = catalog_jobs.snapshot_catalog(spark, src, snap)
+    tables = {r["catalog_table"] for r in counts.collect()}
+    assert "src_triggers" not in tables and "src_tables" in tables
+    log = spark.read.parquet(os.path.join(snap, "log")).collect()
+    assert [r["object_name"] for r in log] == ["src_triggers"]
+    expected = B.table(sf001, "src_tables").groupby("server").size().to_dict()
+    got = {r["server"]: r["rows"] for r in counts.collect() if r["catalog_table"] == "src_tables"}
+    assert got == expected
