@@ -71,17 +71,18 @@ def partition_log(cat: S.Catalog) -> DataFrame:
     p = (cat.partitions.filter(user_schema("table_schema") & F.col("partition_name").isNotNull()
                                & ~F.coalesce(F.col("partition_method").isin(*R.SUPPORTED_METHODS),
                                              F.lit(False)))
-         .select("server", F.col("table_schema").alias("schema"), "table_name",
-                 "partition_method").distinct()
+         .groupBy("server", F.col("table_schema").alias("schema"), "table_name")
+         .agg(F.array_join(F.array_sort(F.collect_set(F.coalesce("partition_method",
+                                                                   F.lit("NULL")))), ", ")
+              .alias("methods"))
          .join(C.tables(cat), ["server", "schema", "table_name"], "left_semi"))
     return p.select("server", F.lit("partition table").alias("operation"),
                     F.col("schema").alias("schema_name"), F.col("table_name").alias("object_name"),
                     F.concat_ws(": ", F.lit("copied unpartitioned"),
-                                F.concat(F.lit("method "), F.coalesce("partition_method", F.lit("NULL")),
+                                F.concat(F.lit("method "), F.col("methods"),
                                          F.lit(" is not supported"))).alias("error_message"),
                     F.lit(1).cast("bigint").alias("failed_count"),
-                    F.concat(F.lit("PARTITION BY "), F.coalesce("partition_method", F.lit("NULL")))
-                    .alias("failed_sql"))
+                    F.concat(F.lit("PARTITION BY "), F.col("methods")).alias("failed_sql"))
 
 
 LOG_COLUMNS = ["server", "operation", "schema_name", "object_name", "error_message", "failed_count"]

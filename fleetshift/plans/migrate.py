@@ -173,7 +173,10 @@ def copy_table(spark: SparkSession, raw: DataFrame, cat: Catalog, spec: R.TableS
         classified, bad = classify(rows, cat, spec, schema, table)
         classified = cut_lineage(classified)
         _write_servers(classified, t, spec, extra)
-        done = classified.select("server").distinct()
+        # completion record: rows per server, outcome, partition and subpartition;
+        # written only after all outputs of these servers have committed
+        done = classified.groupBy("server", "accepted", "partition_name", "subpartition_name") \
+            .agg(F.count(F.lit(1)).alias("rows"))
         done.write.mode("append").parquet(t.complete)
         if bad:
             log_parts.append(log_rows(spark, [("*", "check constraint", schema, table,
