@@ -41,11 +41,14 @@ def work_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, source: str, job: str) -> str:
     """Stable folder for the tables ``job`` writes for the source at ``source``.
 
-    The folder depends only on the source location, so a rerun of the same job
-    finds the state of an earlier, interrupted run.
+    The folder depends only on the source location and the library version,
+    so a rerun of the same job finds the state of an earlier, interrupted run,
+    while a new version of the library never resumes an older one's work.
     """
+    from . import __version__
+
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/{tag}/{job}"
+    return f"{work_root(spark)}/v{__version__}/{tag}/{job}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
