@@ -57,11 +57,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+def checked_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast ``df`` only when a count proves it small; otherwise join normally.
 
-    Used for per-server rule tables (one row per server), whose size is bounded
-    by the fleet and not by the user rows they are joined to.
+    Used for per-server rule tables (one row per server, or per server and
+    bucket), whose size is bounded by the fleet and not by the user rows they
+    are joined to.  Beyond ``max_rows`` the join is left to a shuffle, where
+    adaptive execution still splits a skewed server.
     """
     from pyspark.sql import functions as F
 
