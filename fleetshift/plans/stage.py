@@ -96,6 +96,12 @@ def quote_defaults(cat: Catalog) -> DataFrame:
                                      quote_default(F.col("column_default")).alias("default_value"))
 
 
+def set_migrate_flag(objects: DataFrame, kind: str, predicate: Column, value: bool) -> DataFrame:
+    """Edit: set ``migrate`` to ``value`` on objects of ``kind`` where ``predicate`` holds."""
+    hit = (F.col("kind") == kind) & F.coalesce(predicate, F.lit(False))
+    return objects.withColumn("migrate", F.when(hit, F.lit(value)).otherwise(F.col("migrate")))
+
+
 def set_migrate(cat: Catalog, migrate_views: bool = False) -> DataFrame:
     """Objects to migrate: all tables, and views only when ``migrate_views``."""
     t = C.tables(cat).select("server", "schema", F.col("table_name").alias("object_name"),
@@ -186,8 +192,30 @@ def write_plan(cat: Catalog, plan_dir: str) -> dict[str, str]:
     return paths
 
 
-def stage_plan(cat: Catalog, plan_dir: str | None = None) -> DataFrame:
-    """The plan's columns for all user schemas; written with the rest of the plan if asked."""
+def only_schemas(cat: Catalog, chosen: DataFrame) -> Catalog:
+    """The catalog restricted to the chosen (server, schema) pairs, by semi-joins."""
+    from ..sources.catalog import Catalog as Cat
+    schema_column = {"src_schemata": "schema_name", "src_constraints": "constraint_schema",
+                     "src_key_columns": "constraint_schema", "src_routines": "routine_schema",
+                     "src_parameters": "specific_schema", "src_triggers": "trigger_schema"}
+    out = Cat(cat.spark, cat.root, cat.suffix)
+    from ..sources.schemas import CATALOG_TABLES
+    for name in CATALOG_TABLES:
+        col = schema_column.get(name, "table_schema")
+        keep = chosen.select("server", F.col("schema").alias(col)).distinct()
+        out._frames[name] = cat.table(name).join(keep, ["server", col], "left_semi")
+    return out
+
+
+def stage_plan(cat: Catalog, plan_dir: str | None = None, schemas: DataFrame | None = None
+               ) -> DataFrame:
+    """The plan's columns; written with the rest of the plan if ``plan_dir`` is given.
+
+    ``schemas`` (server, schema) chooses what to plan; by default every user
+    schema of every server.
+    """
+    if schemas is not None:
+        cat = only_schemas(cat, schemas)
     if plan_dir is not None:
         write_plan(cat, plan_dir)
     return plan_columns(cat)

@@ -73,3 +73,19 @@ def test_add_partitions_only_unpartitioned_servers(spark, sf001):
         assert set(rows) == {"staff_2000", "staff_2010", "staff_2020", "staff_default"}
         assert rows["staff_2010"]["values"] == ["'2000-01-01'", "'2010-01-01'"]
         assert rows["staff_default"]["is_default"] and rows["staff_default"]["values"] == []
+
+
+def test_plan_edits_and_chosen_schemas(spark, sf001):
+    from fleetshift.sources.catalog import read_catalog
+    cat = read_catalog(spark, sf001)
+    objects = stage.set_migrate(cat, migrate_views=True)
+    edited = stage.set_migrate_flag(objects, "view", F.lit(True), False)
+    assert edited.filter((F.col("kind") == "view") & F.col("migrate")).count() == 0
+    assert edited.filter(F.col("kind") == "table").filter(~F.col("migrate")).count() == 0
+    chosen = spark.createDataFrame([("core01.fleet.test", "hr")], "server string, schema string")
+    plan = stage.stage_plan(cat, schemas=chosen)
+    got = {(r["server"], r["schema"]) for r in plan.select("server", "schema").distinct().collect()}
+    assert got == {("core01.fleet.test", "hr")}
+    full = stage.stage_plan(cat).filter((F.col("server") == "core01.fleet.test")
+                                        & (F.col("schema") == "hr"))
+    assert full.count() == plan.count()
