@@ -144,7 +144,7 @@ def number_missing_ids(df: DataFrame, starts: DataFrame, id_col: str = "id",
         *[F.col(c).asc_nulls_first() for c in order], "_tie",
         *[F.col(c).asc_nulls_first() for c in cols if c not in order])
     numbered = (missing.withColumn("_rn", F.row_number().over(within))
-                .join(checked_broadcast(offsets), ["server", "_bucket"])
+                .join(checked_broadcast(offsets, materialize=True), ["server", "_bucket"])
                 .join(checked_broadcast(starts.select("server", "start")), "server", "left")
                 .withColumn(id_col, (F.col("start") + F.col("_offset") + F.col("_rn") - 1)
                             .cast(df.schema[id_col].dataType))

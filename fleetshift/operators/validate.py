@@ -172,19 +172,27 @@ def check_unique(cast: DataFrame, keys: DataFrame, spec: TableSpec) -> DataFrame
 
 
 def unique_violations(cast: DataFrame, keys: DataFrame, spec: TableSpec) -> DataFrame:
-    """The violating rows themselves, with the key's name, for a review table."""
+    """The violating rows themselves, with the key's name, for a review table.
+
+    Key values are counted first; only the repeated complete values (a small
+    table in any sane source) are joined back to the rows with a semi-join,
+    broadcast when a count proves it small.  Rows with an incomplete key
+    never enter a join: they violate directly for a primary key and are
+    exempt for a unique key, so a hot NULL group cannot skew a task.
+    """
     per_key = cast.join(checked_broadcast(keys.groupBy("server").agg(
         F.collect_list(F.struct("constraint_name", "is_primary", "columns")).alias("_keys"))), "server")
-    ex = per_key.select("*", F.explode("_keys").alias("k")).drop("_keys").withColumn(
-        "_key", key_text(spec, F.col("k.columns")))
-    counts = (ex.groupBy("server", F.col("k.constraint_name").alias("constraint_name"), "_key")
-              .agg(F.count(F.lit(1)).alias("_n")))
-    ex = ex.withColumn("constraint_name", F.col("k.constraint_name")) \
-        .withColumn("_primary", F.col("k.is_primary")).drop("k")
-    complete = F.forall("_key", lambda x: x.isNotNull())
-    return (ex.join(counts, ["server", "constraint_name", "_key"])
-            .filter((complete & (F.col("_n") > 1)) | (~complete & F.col("_primary")))
-            .drop("_key", "_n", "_primary"))
+    ex = (per_key.select("*", F.explode("_keys").alias("k")).drop("_keys")
+          .withColumn("_key", key_text(spec, F.col("k.columns")))
+          .withColumn("constraint_name", F.col("k.constraint_name"))
+          .withColumn("_primary", F.col("k.is_primary")).drop("k")
+          .withColumn("_complete", F.forall("_key", lambda x: x.isNotNull())))
+    repeated = (ex.filter("_complete").groupBy("server", "constraint_name", "_key")
+                .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).drop("_n"))
+    dup_rows = ex.filter("_complete").join(checked_broadcast(repeated, materialize=True),
+                                           ["server", "constraint_name", "_key"], "left_semi")
+    null_pk = ex.filter(~F.col("_complete") & F.col("_primary"))
+    return dup_rows.unionByName(null_pk).drop("_key", "_primary", "_complete")
 
 
 def check_foreign_keys(cast: DataFrame, fks: DataFrame, spec: TableSpec,
@@ -222,7 +230,13 @@ def check_foreign_keys(cast: DataFrame, fks: DataFrame, spec: TableSpec,
 
 def orphan_rows(cast: DataFrame, fks: DataFrame, spec: TableSpec,
                 parents: DataFrame | None = None) -> DataFrame:
-    """The orphan rows themselves, with the foreign key's name, for a review table."""
+    """The orphan rows themselves, with the foreign key's name, for a review table.
+
+    The missing parent keys are found on distinct key values first; only
+    those (few) keys are semi-joined back to the child rows, broadcast when a
+    count proves them small, so a parent with very many children never
+    skews the join.
+    """
     self_ref = fks.filter((F.col("remote_table") == spec.table) & (F.col("remote_schema") == spec.schema))
     rules = checked_broadcast(self_ref.groupBy("server").agg(
         F.collect_list(F.struct("constraint_name", "columns", "remote_columns")).alias("_fks")))
@@ -234,7 +248,11 @@ def orphan_rows(cast: DataFrame, fks: DataFrame, spec: TableSpec,
     parent = (src.join(rules, "server").select("server", F.explode("_fks").alias("f"), *spec.names())
               .select("server", F.col("f.constraint_name").alias("constraint_name"),
                       key_text(spec, F.col("f.remote_columns")).alias("_key")).distinct())
-    return child.join(parent, ["server", "constraint_name", "_key"], "left_anti").drop("_key")
+    missing = (child.select("server", "constraint_name", "_key").distinct()
+               .join(parent, ["server", "constraint_name", "_key"], "left_anti"))
+    return (child.join(checked_broadcast(missing, materialize=True),
+                       ["server", "constraint_name", "_key"], "left_semi")
+            .drop("_key"))
 
 
 def check_blob_size(rows: DataFrame, column: str = "photo", limit: int = MAX_BLOB_SIZE) -> DataFrame:

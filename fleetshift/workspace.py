@@ -57,16 +57,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+def checked_broadcast(df: DataFrame, max_rows: int = 100_000, materialize: bool = False
+                      ) -> DataFrame:
     """Broadcast ``df`` only when a count proves it small; otherwise join normally.
 
     Used for per-server rule tables (one row per server, or per server and
-    bucket), whose size is bounded by the fleet and not by the user rows they
-    are joined to.  Beyond ``max_rows`` the join is left to a shuffle, where
-    adaptive execution still splits a skewed server.
+    bucket), and for aggregated key sets whose size depends on the data.
+    Beyond ``max_rows`` the join is left to a shuffle, where adaptive
+    execution still splits a skewed server.  With ``materialize`` the side is
+    first checkpointed, so the count and the broadcast do not compute it
+    twice.
     """
     from pyspark.sql import functions as F
 
+    if materialize:
+        df = cut_lineage(df)
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
 

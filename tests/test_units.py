@@ -210,3 +210,22 @@ def test_snapshot_skips_and_logs_a_malformed_table(spark, sf001):
     expected = B.table(sf001, "src_tables").groupby("server").size().to_dict()
     got = {r["server"]: r["rows"] for r in counts.collect() if r["catalog_table"] == "src_tables"}
     assert got == expected
+
+
+def test_review_rows_match_counts(spark, sf001):
+    from fleetshift.operators import validate as V
+    from fleetshift.plans import rules as R
+    from fleetshift.jobs.common import staff
+    s = staff(spark, sf001)
+    keys = R.key_rules(s.catalog, "hr", "staff")
+    fks = R.foreign_key_rules(s.catalog, "hr", "staff")
+    counts = {(r["server"], r["constraint_name"]): r["violating_rows"]
+              for r in V.check_unique(s.cast, keys, s.spec).collect()}
+    rows = V.unique_violations(s.cast, keys, s.spec).groupBy("server", "constraint_name").count()
+    got = {(r["server"], r["constraint_name"]): r["count"] for r in rows.collect()}
+    assert got == {k: v for k, v in counts.items() if v}
+    orphans = {(r["server"], r["constraint_name"]): r["orphan_rows"]
+               for r in V.check_foreign_keys(s.cast, fks, s.spec).collect()}
+    rows = V.orphan_rows(s.cast, fks, s.spec).groupBy("server", "constraint_name").count()
+    got = {(r["server"], r["constraint_name"]): r["count"] for r in rows.collect()}
+    assert got == {k: v for k, v in orphans.items() if v}
