@@ -41,14 +41,33 @@ def work_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, source: str, job: str) -> str:
     """Stable folder for the tables ``job`` writes for the source at ``source``.
 
-    The folder depends only on the source location and the library version,
+    The folder depends only on the source location and the library's code,
     so a rerun of the same job finds the state of an earlier, interrupted run,
-    while a new version of the library never resumes an older one's work.
+    while changed code never resumes the work of older code.
     """
-    from . import __version__
-
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/v{__version__}/{tag}/{job}"
+    return f"{work_root(spark)}/{code_fingerprint()}/{tag}/{job}"
+
+
+_FINGERPRINT: list[str] = []
+
+
+def code_fingerprint() -> str:
+    """Short hash of this library's source files.
+
+    Job state lives under it, so changed code never resumes state that older
+    code left behind.
+    """
+    if not _FINGERPRINT:
+        root = os.path.dirname(os.path.abspath(__file__))
+        h = hashlib.sha1()
+        for folder, _, files in sorted(os.walk(root)):
+            for name in sorted(f for f in files if f.endswith(".py")):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    h.update(name.encode())
+                    h.update(fh.read())
+        _FINGERPRINT.append(h.hexdigest()[:12])
+    return _FINGERPRINT[0]
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
