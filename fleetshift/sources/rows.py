@@ -48,3 +48,14 @@ def jdbc_read_options(url: str, table: str, partition_column: str, lower: int, u
     return {"url": url, "dbtable": table, "partitionColumn": partition_column,
             "lowerBound": str(lower), "upperBound": str(upper), "numPartitions": str(partitions),
             "fetchsize": str(fetch_size), **{k: str(v) for k, v in extra.items()}}
+
+
+def read_jdbc(spark: SparkSession, options: dict, columns=None) -> DataFrame:
+    """Read one source table over JDBC with ``jdbc_read_options``; optionally typed.
+
+    ``columns`` is the same list ``typed_columns`` takes, so a live server's
+    rows get the planned order, names, types and column options.  (Not run
+    in the tests: there is no source database here.)
+    """
+    df = spark.read.format("jdbc").options(**options).load()
+    return typed_columns(df, columns) if columns else df
