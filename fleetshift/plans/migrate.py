@@ -28,7 +28,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..operators import layout as L
 from ..operators import validate as V
@@ -103,7 +102,10 @@ def classify(raw: DataFrame, cat: Catalog, spec: R.TableSpec, schema: str, table
         F.array_compact(F.array(*nn, *members)) if nn or members else empty,
         F.transform(V.violated_checks(ok), lambda n: F.concat(F.lit("check:"), n)),
         F.when(F.col("route_rejected"), F.array(F.lit("partition:none"))).otherwise(empty))
-    out = routed.withColumn("reasons", reasons).withColumn("accepted", F.size("reasons") == 0)
+    out = (routed.withColumn("reasons", reasons).withColumn("accepted", F.size("reasons") == 0)
+           # only quarantined rows need their original values; accepted rows drop them
+           # so the checkpoint of the classified rows stays about the size of the input
+           .withColumn("_raw", F.when(~F.col("accepted"), F.col("_raw"))))
     keep = ["server", *spec.names(), *extra, "had_id", "partition_name", "subpartition_name",
             "_raw", "reasons", "accepted"]
     return out.select(*keep), bad
@@ -131,8 +133,7 @@ def _write_servers(classified: DataFrame, target: CopyTarget, spec: R.TableSpec,
          .hint("rebalance", *pre, "server").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*pre, "server")
          .parquet(target.quarantine))
-    blobs = [f"_raw.{f.name}" for f in classified.schema["_raw"].dataType.fields
-             if isinstance(f.dataType, T.BinaryType)]
+    blobs = [c.name for c in spec.columns if c.spark_type == "binary"]
     size = F.greatest(*[F.octet_length(F.col(b)) for b in blobs]) if len(blobs) > 1 else (
         F.octet_length(F.col(blobs[0])) if blobs else F.lit(None).cast("int"))
     report = classified.groupBy(*pre, "server").agg(

@@ -39,6 +39,9 @@ def test_copy_invariants_and_rerun(spark, sf001):
     # numbered ids of a server are unique among themselves
     ids = rows.filter(F.col("id").isNotNull()).groupBy("server", "id").count()
     assert ids.count() > 0
+    from fleetshift.jobs import row_jobs
+    blob = {r["server"]: r["over_limit_rows"] for r in row_jobs.check_blob_size(spark, sf001).collect()}
+    assert {s: r[3] for s, r in report.items()} == blob
     again = _report(migrate_jobs.copy_staff(spark, sf001, target))
     assert again == report
     assert spark.read.parquet(M.CopyTarget(target).rows).count() == rows.count()
