@@ -7,7 +7,6 @@ partitioned by server; a new plan of a server replaces the previous one.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
