@@ -94,8 +94,9 @@ def fk_load_order(cat: Catalog) -> DataFrame:
 
     Level 0 tables reference nothing; a table's level is 1 + the greatest
     level of the tables it references.  Levels are found by iterating to a
-    fixpoint: each round joins the unresolved edges with the levels known so
-    far and resolves the tables whose referenced tables all have levels.
+    fixpoint: each round joins the edges of still unresolved tables with the
+    levels known so far and resolves the tables whose referenced tables all
+    have levels.
     The rounds are as many as the longest reference chain; tables still
     unresolved at the fixpoint lie on a cycle or depend on one.  The level
     table is checkpointed every round so the plan stays short.
@@ -116,19 +117,18 @@ def fk_load_order(cat: Catalog) -> DataFrame:
     levels = cut_lineage(nodes.join(out_degree, ["server", "schema", "table_name"], "left_anti")
                          .withColumn("level", F.lit(0)))
     known = levels.count()
-    rounds = 0
     while True:
-        rounds += 1
         lv = levels.select("server", F.col("schema").alias("r_schema"),
                            F.col("table_name").alias("r_table"), F.col("level").alias("r_level"))
-        resolved = (edges.join(lv, ["server", "r_schema", "r_table"], "left")
+        pending = edges.join(levels.select("server", "schema", "table_name"),
+                             ["server", "schema", "table_name"], "left_anti")
+        resolved = (pending.join(lv, ["server", "r_schema", "r_table"], "left")
                     .groupBy("server", "schema", "table_name")
                     .agg(F.count(F.lit(1)).alias("n"), F.count("r_level").alias("k"),
                          F.max("r_level").alias("m"))
                     .filter(F.col("n") == F.col("k"))
                     .select("server", "schema", "table_name", (F.col("m") + 1).alias("level")))
-        levels = levels.unionByName(resolved.join(levels, ["server", "schema", "table_name"],
-                                                  "left_anti"))
+        levels = levels.unionByName(resolved)
         levels = cut_lineage(levels)
         n = levels.count()
         if n == known:
