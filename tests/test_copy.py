@@ -98,3 +98,20 @@ def test_stream_equals_batch_and_restart(spark, sf001):
                 for r in starts.join(missing, "server").collect() if r["start"] is not None}
     got = {r["server"]: r["next_id"] for r in last.collect() if r["server"] in expected}
     assert got == expected
+
+
+def test_stream_resumes_when_more_files_arrive(spark, sf001):
+    export = tempfile.mkdtemp(prefix="run-export2-")
+    table = pq.read_table(os.path.join(sf001, "staff_rows.parquet"))
+    step = (table.num_rows + 3) // 4
+    slices = [table.slice(i * step, step) for i in range(4)]
+    root = tempfile.mkdtemp(prefix="run-stream2-")
+    for i in range(2):
+        pq.write_table(slices[i], os.path.join(export, f"a-{i}.parquet"))
+    first = _report(migrate_jobs.copy_staff_stream(spark, sf001, root, export_path=export))
+    assert sum(r[0] for r in first.values()) == slices[0].num_rows + slices[1].num_rows
+    for i in range(2, 4):
+        pq.write_table(slices[i], os.path.join(export, f"b-{i}.parquet"))
+    final = _report(migrate_jobs.copy_staff_stream(spark, sf001, root, export_path=export))
+    batch = _report(migrate_jobs.copy_staff(spark, sf001, tempfile.mkdtemp(prefix="run-b2-")))
+    assert final == batch
