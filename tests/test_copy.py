@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from fleetshift.jobs import migrate_jobs
@@ -19,7 +20,9 @@ def _report(df):
     return {r["server"]: tuple(r)[1:] for r in df.collect()}
 
 
-def test_copy_invariants_and_rerun(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_copy_invariants_and_rerun(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     target = tempfile.mkdtemp(prefix="run-copy-")
     report = _report(migrate_jobs.copy_staff(spark, sf001, target))
     raw = read_staff(spark, sf001)
