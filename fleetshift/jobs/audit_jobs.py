@@ -174,3 +174,11 @@ def quarantine_summary(spark: SparkSession, source: str, target: str | None = No
     servers = copy_staff(spark, source, out).select("server")
     q = spark.read.parquet(CopyTarget(out).quarantine).join(servers, "server", "left_semi")
     return A.quarantine_summary(q)
+
+
+def column_drift(spark: SparkSession, source: str) -> DataFrame:
+    return A.column_drift(read_catalog(spark, source))
+
+
+def clustering_index(spark: SparkSession, source: str) -> DataFrame:
+    return A.clustering_index(read_catalog(spark, source))

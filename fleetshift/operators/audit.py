@@ -566,3 +566,101 @@ SELECT server, schema, table_name, constraint_name, remote_schema, remote_table,
        array_to_string(list_sort(list(DISTINCT remote_column)), ',') AS missing_columns
 FROM m WHERE missing IS NOT NULL GROUP BY ALL
 """
+
+
+def column_drift(cat: Catalog) -> DataFrame:
+    """Columns whose definition on a server differs from the fleet's most common one.
+
+    A definition is (column_type, is_nullable, column_default) of one
+    (schema, table_name, column_name) of a base table.  The most common
+    definition wins, ties broken by the smaller definition text; every server
+    whose definition differs gets one row, so per-server casts can be planned.
+    The window ranks the few variants of each column, never the rows.
+    """
+    base = (cat.tables.filter(user_schema("table_schema") & (F.col("table_type") == "BASE TABLE"))
+            .select("server", "table_schema", "table_name").distinct())
+    cols = cat.columns.join(base, ["server", "table_schema", "table_name"], "left_semi")
+    key = ["table_schema", "table_name", "column_name"]
+    # definition text: fields separated by U+001F, NULL written as U+0001
+    defn = F.concat_ws("\u001f", *[F.coalesce(F.col(c), F.lit("\u0001"))
+                                   for c in ("column_type", "is_nullable", "column_default")])
+    with_def = cols.select("server", *key, "column_type", "is_nullable", "column_default",
+                           defn.alias("definition"))
+    variants = with_def.groupBy(*key, "definition").agg(
+        F.count(F.lit(1)).alias("n"), F.first("column_type").alias("common_type"),
+        F.first("is_nullable").alias("common_nullable"),
+        F.first("column_default").alias("common_default"))
+    rank = Window.partitionBy(*key).orderBy(F.col("n").desc(), F.col("definition"))
+    common = (variants.withColumn("r", F.row_number().over(rank)).filter(F.col("r") == 1)
+              .select(*key, F.col("definition").alias("common_definition"), "common_type",
+                      "common_nullable", "common_default"))
+    return (with_def.join(common, key)
+            .filter(F.col("definition") != F.col("common_definition"))
+            .select("server", F.col("table_schema").alias("schema"), "table_name", "column_name",
+                    "column_type", "common_type", "is_nullable", "common_nullable",
+                    "column_default", "common_default"))
+
+
+def clustering_index(cat: Catalog) -> DataFrame:
+    """Per base table, the secondary index whose order best serves as file sort order.
+
+    Candidates are visible, non-primary BTREE indexes; the one whose first
+    column has the most distinct values (cardinality) wins, ties by name.
+    Its columns, in index order with their directions, are what
+    ``cluster_by_index`` sorts the written files by.
+    """
+    s = cat.statistics.filter(user_schema("table_schema") & (F.col("index_name") != "PRIMARY")
+                              & (F.col("is_visible").isNull() | (F.col("is_visible") == "YES"))
+                              & (F.col("index_type") == "BTREE"))
+    key = ["server", "table_schema", "table_name", "index_name"]
+    per_index = s.groupBy(*key).agg(
+        F.max(F.when(F.col("seq_in_index") == 1, F.col("cardinality"))).alias("cardinality"),
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct(
+            "seq_in_index", F.concat_ws(" ", F.coalesce("column_name", "expression"),
+                                        F.when(F.col("collation") == "D", F.lit("DESC"))
+                                        .otherwise(F.lit("ASC"))).alias("c")))),
+            lambda x: x["c"]), ", ").alias("columns"))
+    best = Window.partitionBy("server", "table_schema", "table_name").orderBy(
+        F.col("cardinality").desc_nulls_last(), F.col("index_name"))
+    return (per_index.withColumn("r", F.row_number().over(best)).filter(F.col("r") == 1)
+            .select("server", F.col("table_schema").alias("schema"), "table_name", "index_name",
+                    "columns", "cardinality"))
+
+
+COLUMN_DRIFT_SQL = f"""
+WITH base AS (SELECT DISTINCT server, table_schema, table_name FROM src_tables
+              WHERE table_schema NOT IN {C.SYSTEM_SCHEMAS_SQL} AND table_type = 'BASE TABLE'),
+d AS (SELECT c.server, c.table_schema, c.table_name, c.column_name, c.column_type, c.is_nullable,
+             c.column_default,
+             concat_ws(chr(31), coalesce(c.column_type, chr(1)), coalesce(c.is_nullable, chr(1)),
+                       coalesce(c.column_default, chr(1))) AS definition
+      FROM src_columns c JOIN base b ON b.server = c.server AND b.table_schema = c.table_schema
+       AND b.table_name = c.table_name),
+v AS (SELECT table_schema, table_name, column_name, definition, count(*) AS n,
+             first(column_type) AS common_type, first(is_nullable) AS common_nullable,
+             first(column_default) AS common_default
+      FROM d GROUP BY ALL),
+w AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY table_schema, table_name, column_name
+                                                ORDER BY n DESC, definition COLLATE "C") = 1)
+SELECT d.server, d.table_schema AS schema, d.table_name, d.column_name, d.column_type,
+       w.common_type, d.is_nullable, w.common_nullable, d.column_default, w.common_default
+FROM d JOIN w USING (table_schema, table_name, column_name)
+WHERE d.definition <> w.definition
+"""
+
+CLUSTERING_INDEX_SQL = f"""
+WITH s AS (SELECT * FROM src_statistics
+           WHERE table_schema NOT IN {C.SYSTEM_SCHEMAS_SQL} AND index_name <> 'PRIMARY'
+             AND (is_visible IS NULL OR is_visible = 'YES') AND index_type = 'BTREE'),
+per AS (SELECT server, table_schema, table_name, index_name,
+               max(cardinality) FILTER (WHERE seq_in_index = 1) AS cardinality,
+               string_agg(concat_ws(' ', coalesce(column_name, expression),
+                                    CASE WHEN "collation" = 'D' THEN 'DESC' ELSE 'ASC' END), ', '
+                          ORDER BY seq_in_index,
+                                   concat_ws(' ', coalesce(column_name, expression),
+                                    CASE WHEN "collation" = 'D' THEN 'DESC' ELSE 'ASC' END)) AS columns
+        FROM s GROUP BY ALL)
+SELECT server, table_schema AS schema, table_name, index_name, columns, cardinality FROM per
+QUALIFY row_number() OVER (PARTITION BY server, table_schema, table_name
+                           ORDER BY cardinality DESC NULLS LAST, index_name COLLATE "C") = 1
+"""
