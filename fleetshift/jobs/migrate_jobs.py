@@ -109,16 +109,18 @@ def migrate_log(spark: SparkSession, source: str, target: str | None = None) ->
     return log.select(*LOG_COLUMNS)
 
 
-def migrate_fleet(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def migrate_fleet(spark: SparkSession, source: str, target: str | None = None,
+                  snapshot_dir: str | None = None) -> DataFrame:
     """Run the whole migration for every server and report per server.
 
-    Steps, in order: snapshot the catalog, build the catalog tables, stage the
-    plan, copy hr.staff, check keys after loading, attach identities and
-    collect the log.  Later steps read the snapshot, not the sources.  A rerun
-    resumes the copy.  The per-server report is written as a table.
+    Steps, in order: snapshot the catalog (into ``snapshot_dir``, by default
+    under the target), build the catalog tables, stage the plan, copy
+    hr.staff, check keys after loading, attach identities and collect the
+    log.  Later steps read the snapshot, not the sources.  A rerun resumes the
+    copy.  The per-server report is written as a table.
     """
     root = target or job_dir(spark, source, "fleet")
-    snap = f"{root}/catalog"
+    snap = snapshot_dir or f"{root}/catalog"
     S.snapshot_catalog(spark, source, snap)
     cat = S.read_snapshot(spark, snap)
     from .catalog_jobs import write_catalog_tables
