@@ -30,7 +30,6 @@ def work_root(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         base = tempfile.mkdtemp(prefix="fleetshift-")
-        spark.conf.set("spark.checkpoint.dir", base)
     root = base.rstrip("/") + "/fleetshift"
     spark.conf.set(WORK_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -229,3 +229,25 @@ def test_review_rows_match_counts(spark, sf001):
     rows = V.orphan_rows(s.cast, fks, s.spec).groupBy("server", "constraint_name").count()
     got = {(r["server"], r["constraint_name"]): r["count"] for r in rows.collect()}
     assert got == {k: v for k, v in orphans.items() if v}
+
+
+def test_work_root_without_configured_checkpoint_folder(spark, monkeypatch):
+    from fleetshift import workspace
+    real_get = spark.conf.get
+
+    def get(key, default=None):
+        if key in (workspace.WORK_CONF, "spark.checkpoint.dir"):
+            return default
+        return real_get(key, default)
+
+    previous = real_get(workspace.WORK_CONF, None)
+    monkeypatch.setattr(spark.conf, "get", get)
+    try:
+        root = workspace.work_root(spark)
+        assert root.endswith("/fleetshift") and os.path.isdir(os.path.dirname(root))
+    finally:
+        monkeypatch.undo()
+        if previous is None:
+            spark.conf.unset(workspace.WORK_CONF)
+        else:
+            spark.conf.set(workspace.WORK_CONF, previous)
