@@ -205,3 +205,10 @@ def copy_staff_stream(spark: SparkSession, source: str, target: str | None = Non
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
     return stream_report(spark, f"{root}/out")
+
+
+def copy_progress(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Per server and partition, rows the staff copy wrote and rejected (running it if needed)."""
+    out = target or job_dir(spark, source, "staff_copy")
+    servers = copy_staff(spark, source, out).select("server")
+    return M.copy_progress(spark, out).join(servers, "server", "left_semi")

@@ -268,3 +268,14 @@ def record_identity(spark: SparkSession, cat: Catalog, spec: R.TableSpec, target
 
 def empty_log(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], LOG_SCHEMA)
+
+
+def copy_progress(spark: SparkSession, target: str) -> DataFrame:
+    """Rows written and rejected per server, partition and subpartition, from the
+    completion records of the copy into ``target`` (complete servers only)."""
+    done = spark.read.parquet(CopyTarget(target).complete)
+    return done.groupBy("server", "partition_name", "subpartition_name").agg(
+        F.sum(F.when(F.col("accepted"), F.col("rows")).otherwise(0)).cast("bigint")
+        .alias("rows_written"),
+        F.sum(F.when(~F.col("accepted"), F.col("rows")).otherwise(0)).cast("bigint")
+        .alias("rows_rejected"))

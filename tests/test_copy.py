@@ -118,3 +118,14 @@ def test_stream_resumes_when_more_files_arrive(spark, sf001):
     final = _report(migrate_jobs.copy_staff_stream(spark, sf001, root, export_path=export))
     batch = _report(migrate_jobs.copy_staff(spark, sf001, tempfile.mkdtemp(prefix="run-b2-")))
     assert final == batch
+
+
+def test_copy_progress_adds_up_to_report(spark, sf001):
+    target = tempfile.mkdtemp(prefix="run-prog-")
+    report = _report(migrate_jobs.copy_staff(spark, sf001, target))
+    prog = migrate_jobs.copy_progress(spark, sf001, target).collect()
+    totals = {}
+    for r in prog:
+        w, j = totals.get(r["server"], (0, 0))
+        totals[r["server"]] = (w + r["rows_written"], j + r["rows_rejected"])
+    assert totals == {s: (r[1], r[2]) for s, r in report.items()}
