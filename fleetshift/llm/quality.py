@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ..workspace import cut_lineage
+
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 WHITE = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
@@ -68,9 +70,9 @@ def host_rates(measured: DataFrame, host: str) -> DataFrame:
     far host rates spread beyond what chance alone explains (the method of
     moments); hosts that differ by chance only all get the overall rate.
     """
-    hosts = measured.groupBy(F.col(host).alias("_host")).agg(
+    hosts = cut_lineage(measured.groupBy(F.col(host).alias("_host")).agg(
         F.count("*").alias("host_docs"),
-        F.sum(F.col("base_failed").cast("long")).alias("host_failures"))
+        F.sum(F.col("base_failed").cast("long")).alias("host_failures")))
     n, k = F.col("host_docs"), F.col("host_failures")
     total = hosts.agg(F.sum(n).alias("n"), F.sum(k).alias("k"), F.count("*").alias("hosts"),
                       F.sum(n * n).cast("double").alias("nn"),
