@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import line_dedup, mixing, packing, quality, simhash
+from . import line_dedup, mixing, packing, quality, sharding, simhash, substring_dedup
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -41,3 +41,17 @@ def host_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest document it is linked to."""
     return simhash.near_duplicates(read(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document, how many stand in a passage seen before, and a digest of the rest."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeated_passages(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), "removed")
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and place of each document, with shards of near-equal size."""
+    return sharding.balance(read(spark, folder, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
