@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import line_dedup, mixing, packing, quality, sharding, simhash, substring_dedup
+from . import (html_text, line_dedup, mixing, neighbours, packing, quality, sharding, simhash,
+               substring_dedup)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -55,3 +56,15 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.balance(read(spark, folder, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors for every hundredth one."""
+    vectors = read(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.main_text(read(spark, folder, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
