@@ -79,7 +79,7 @@ class SplittingTree:
 
 def plan_mix(docs: DataFrame, text: str = "text", source: str = "source", doc: str = "doc_id",
              weights: Sequence[float] = (5, 2, 1), most: float = 3.0, seed: int = 7,
-             block_words: int = 1 << 14, shard_words: int = 1 << 24) -> DataFrame:
+             block_words: int = 1 << 14, shard_words: int = 1 << 21) -> DataFrame:
     """How often the mix takes each document, and into which shards.
 
     Sources in code-point order, the missing one last, take ``weights`` in
