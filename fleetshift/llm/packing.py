@@ -102,9 +102,9 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, text: str = "tex
                  remembered: int = 500_000) -> DataFrame:
     """Token ids of every document, with ``end_id`` after them, cut where longer than ``capacity``.
 
-    ``tokenizer`` is the file of a tokenizer that treats words apart, so that a
-    text's ids are those of its words; it defaults to the 49k-word BPE file in
-    TOKENIZER_DIR.  A worker remembers the ids of up to ``remembered`` words.
+    ``tokenizer`` is the file of a tokenizer that ignores case and treats words and
+    their punctuation apart, so that a text's ids are those of its parts; it defaults
+    to the 49k-word BPE file in TOKENIZER_DIR.  A worker remembers the ids of up to ``remembered`` words.
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``token_ids``
     (little-endian unsigned 32-bit).  NULL and empty texts give the end alone.
     """
@@ -131,6 +131,9 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, text: str = "tex
     return docs.select(F.col(doc).cast("long"), text).mapInArrow(cut, PIECES)
 
 
+PUNCTUATION = b".,;:!?#*$%&|<>()"
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of the words it has met."""
 
@@ -141,6 +144,7 @@ class WordEncoder:
 
         self.tokenizer, self.remembered = Tokenizer.from_file(path), remembered
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[bytes, bytes] = {}
 
     @classmethod
     def shared(cls, path: str, remembered: int) -> WordEncoder:
@@ -154,8 +158,18 @@ class WordEncoder:
         split = [(t or b"").split() for t in texts]
         if len(self.known) > self.remembered:
             self.known.clear()
-        new = list({w for words in split for w in words if w not in self.known})
-        for word, made in zip(new, self.tokenizer.encode_batch_fast(
-                [w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(made.ids, dtype="<u4").tobytes()
+        if len(self.parts) > self.remembered:
+            self.parts.clear()
+        # Closing punctuation is a token of its own, so the word before it is looked up without it.
+        new = {}
+        for words in split:
+            for word in words:
+                if word not in self.known and word not in new:
+                    stem = word.rstrip(PUNCTUATION)
+                    new[word] = (stem.lower(), word[len(stem):])
+        parts = list({p for pair in new.values() for p in pair if p not in self.parts})
+        for part, made in zip(parts, self.tokenizer.encode_batch_fast(
+                [p.decode() for p in parts], add_special_tokens=False)):
+            self.parts[part] = np.array(made.ids, dtype="<u4").tobytes()
+        self.known.update((word, self.parts[a] + self.parts[b]) for word, (a, b) in new.items())
         return [b"".join([self.known[w] for w in words]) for words in split]
