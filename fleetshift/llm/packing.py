@@ -134,6 +134,18 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, text: str = "tex
 PUNCTUATION = b".,;:!?#*$%&|<>()"
 
 
+def word_parts(word: bytes) -> tuple[bytes, bytes]:
+    """A word in lower case without its closing punctuation, and the punctuation.
+
+    Words that don't end in a letter or digit before it, and those that may
+    hold a special token such as <|endoftext|>, stay whole.
+    """
+    stem = word.rstrip(PUNCTUATION)
+    if b"<|" in word or not stem or not stem.decode()[-1].isalnum():
+        return word, b""
+    return stem.lower(), word[len(stem):]
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of the words it has met."""
 
@@ -165,8 +177,7 @@ class WordEncoder:
         for words in split:
             for word in words:
                 if word not in self.known and word not in new:
-                    stem = word.rstrip(PUNCTUATION)
-                    new[word] = (stem.lower(), word[len(stem):])
+                    new[word] = word_parts(word)
         parts = list({p for pair in new.values() for p in pair if p not in self.parts})
         for part, made in zip(parts, self.tokenizer.encode_batch_fast(
                 [p.decode() for p in parts], add_special_tokens=False)):

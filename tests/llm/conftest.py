@@ -13,7 +13,8 @@ def made_up_texts(n: int, seed: int = 1) -> list[str | None]:
     """Invented texts: short and long ones, copies, near copies, shared lines, odd characters."""
     rng = random.Random(seed)
     words = ["".join(rng.choices("abcdefgé", k=rng.randint(1, 7))) for _ in range(300)]
-    texts: list[str | None] = [None, "", " \n\t ", "one", "x y z\u001fq", "Ends. " * 40]
+    texts: list[str | None] = [None, "", " \n\t ", "one", "x y z\u001fq", "Ends. " * 40,
+                               "Don't stop'. \u039f\u03a3. x\u0338. \u226e> a.b., 12.5% <|endoftext|> y<|endoftext|>. \u00c9, ..."]
     while len(texts) < n:
         kind = rng.random()
         if kind < 0.2:
