@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (html_text, line_dedup, mixing, neighbours, packing, quality, sharding, simhash,
+from ..workspace import work_root
+from . import (html_text, katz, line_dedup, mixing, neighbours, packing, quality, sharding, simhash,
                substring_dedup)
 
 
@@ -68,3 +71,13 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.main_text(read(spark, folder, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model learnt from four fifths of them."""
+    docs = read(spark, folder, "documents").select("doc_id", "text").withColumn(
+        "held_out", katz.held_out(F.col("doc_id")))
+    model = katz.train(docs.where(~F.col("held_out")), f"{work_root(spark)}/language_model/{uuid4().hex}")
+    return katz.score(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
