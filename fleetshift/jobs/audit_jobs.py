@@ -14,7 +14,7 @@ from ..operators import validate as V
 from ..plans import rules as R
 from ..plans import stage as P
 from ..sources.catalog import read_catalog
-from ..workspace import cut_lineage, job_dir
+from ..workspace import cut_lineage, job_dir, read_existing
 from .common import SNAPSHOT_TIME, STAFF, staff
 
 # The hiring window that prune_partitions asks about.
@@ -137,13 +137,8 @@ def staff_latest(spark: SparkSession, source: str, target: str | None = None) ->
     s = staff(spark, source)
     out = target or job_dir(spark, source, "staff_latest")
     incoming = s.raw
-    try:
-        existing = spark.read.schema(incoming.schema).parquet(out)
-        existing.columns
-        has_existing = bool(existing.limit(1).count())
-    except Exception:  # no earlier target yet
-        has_existing = False
-    merged = A.latest_rows(incoming.unionByName(existing) if has_existing else incoming)
+    existing = read_existing(spark, out, incoming.schema)
+    merged = A.latest_rows(incoming if existing is None else incoming.unionByName(existing))
     merged = cut_lineage(merged)
     merged.write.mode("overwrite").parquet(out)
     return spark.read.schema(incoming.schema).parquet(out)
@@ -169,9 +164,9 @@ def quarantine_summary(spark: SparkSession, source: str, target: str | None = No
     Runs (or resumes) the copy first, so the quarantine is complete.
     """
     from ..plans.migrate import CopyTarget
-    from .migrate_jobs import copy_staff
+    from .migrate_jobs import copy_staff_resume
     out = target or job_dir(spark, source, "staff_copy")
-    servers = copy_staff(spark, source, out).select("server")
+    servers = copy_staff_resume(spark, source, out).select("server")
     q = spark.read.parquet(CopyTarget(out).quarantine).join(servers, "server", "left_semi")
     return A.quarantine_summary(q)
 

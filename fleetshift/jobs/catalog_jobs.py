@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import catalog as C
 from ..sources import catalog as S
-from ..workspace import job_dir, run_concurrently
+from ..workspace import job_dir, replace_servers, run_concurrently
 
 
 def _cat(spark: SparkSession, source: str) -> S.Catalog:
@@ -112,24 +112,23 @@ def build_catalog(spark: SparkSession, source: str, target: str | None = None,
     """
     snap = snapshot_dir or job_dir(spark, source, "catalog")
     out = target or job_dir(spark, source, "catalog_tables")
-    if snapshot_dir is None:
-        S.snapshot_catalog(spark, source, snap)
-    cat = S.read_snapshot(spark, snap)
+    failed = () if snapshot_dir else tuple(t for t, _ in S.snapshot_catalog(spark, source, snap)[1])
+    cat = S.read_snapshot(spark, snap, failed)
     write_catalog_tables(cat, out)
-    counts = [spark.read.parquet(f"{out}/{name}").groupBy("server")
+    counts = [spark.read.schema(view(cat).schema).parquet(f"{out}/{name}").groupBy("server")
               .agg(F.count(F.lit(1)).alias("rows"))
               .select("server", F.lit(name).alias("catalog_view"), "rows")
-              for name in C.CATALOG_VIEWS]
+              for name, view in C.CATALOG_VIEWS.items()]
     return reduce(DataFrame.unionByName, counts)
 
 
 def write_catalog_tables(cat: S.Catalog, out: str) -> None:
     """Write the eighteen catalog tables partitioned by server, submitted together."""
+    servers = cat.schemata.select("server").distinct()
+
     def write(name, fn):
         def go():
-            (fn(cat).hint("rebalance", "server").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("server")
-             .parquet(f"{out}/{name}"))
+            replace_servers(fn(cat), f"{out}/{name}", servers)
         return go
     run_concurrently([write(n, f) for n, f in C.CATALOG_VIEWS.items()])
 

@@ -13,21 +13,23 @@ from ..plans import identity as I
 from ..plans import migrate as M
 from ..plans import rules as R
 from ..plans import stage as P
-from ..plans.log import append_log
+from ..plans.log import append_log, log_rows
 from ..sources import catalog as S
 from ..sources.rows import read_staff
-from ..workspace import job_dir
+from ..sources.schemas import STAFF_SCHEMA
+from ..workspace import job_dir, read_existing
 from .common import STAFF
 
 
-def _copy(spark: SparkSession, source: str, cat: S.Catalog, target: str):
+def _copy(spark: SparkSession, source: str, cat: S.Catalog, target: str, resume: bool = True):
     raw = read_staff(spark, source)
     spec = R.table_spec(cat, *STAFF)
-    report, log = M.copy_table(spark, raw, cat, spec, target)
+    report, log = M.copy_table(spark, raw, cat, spec, target, resume)
     return report, log, spec
 
 
-def copy_staff(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def copy_staff(spark: SparkSession, source: str, target: str | None = None,
+               resume: bool = False) -> DataFrame:
     """Copy hr.staff of every server; then check keys and record the next identity.
 
     Returns one report row per server: rows read, written, rejected, and over
@@ -35,19 +37,20 @@ def copy_staff(spark: SparkSession, source: str, target: str | None = None) -> D
     """
     out = target or job_dir(spark, source, "staff_copy")
     cat = S.read_catalog(spark, source)
-    report, _, spec = _copy(spark, source, cat, out)
+    report, _, spec = _copy(spark, source, cat, out, resume)
     M.post_load_checks(spark, cat, spec, out)
-    M.record_identity(spark, cat, spec, out)
+    M.record_identity(spark, cat, spec, out, read_staff(spark, source))
     return report
 
 
 def copy_staff_resume(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Start, or restart after an interruption, the staff copy into ``target``.
 
-    Servers already complete are skipped; partly written ones are redone and
-    their partitions replaced, so the end state equals one uninterrupted run.
+    Servers already complete from the same files are skipped; partly written
+    ones are redone and their partitions replaced, so the end state equals one
+    uninterrupted run.
     """
-    return copy_staff(spark, source, target or job_dir(spark, source, "staff_copy_resumable"))
+    return copy_staff(spark, source, target or job_dir(spark, source, "staff_copy_resumable"), True)
 
 
 def post_load_checks(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -98,13 +101,19 @@ def copy_log(report: DataFrame) -> DataFrame:
         F.lit("cast, NOT NULL, CHECK, enum, set and partition rules of hr.staff").alias("failed_sql"))
 
 
+def failed_steps(steps: DataFrame) -> DataFrame:
+    """Log rows of a copy for servers that failed and checks that could not be evaluated."""
+    return (steps.where(~F.col("error_message").startswith("rows rejected"))
+            .withColumn("failed_sql", F.lit(None).cast("string")))
+
+
 def migrate_log(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """One log row per failed step: identities, unsupported partitioning and rejected rows."""
     out = target or job_dir(spark, source, "staff_copy")
     cat = S.read_catalog(spark, source)
-    report, _, _ = _copy(spark, source, cat, out)
-    log = reduce(DataFrame.unionByName,
-                 [I.identity_log(I.migrate_identity(cat)), partition_log(cat), copy_log(report)])
+    report, steps, _ = _copy(spark, source, cat, out)
+    log = reduce(DataFrame.unionByName, [I.identity_log(I.migrate_identity(cat)), partition_log(cat),
+                                         copy_log(report), failed_steps(steps)])
     append_log(log, job_dir(spark, source, "migration") + "/log")
     return log.select(*LOG_COLUMNS)
 
@@ -121,18 +130,19 @@ def migrate_fleet(spark: SparkSession, source: str, target: str | None = None,
     """
     root = target or job_dir(spark, source, "fleet")
     snap = snapshot_dir or f"{root}/catalog"
-    S.snapshot_catalog(spark, source, snap)
-    cat = S.read_snapshot(spark, snap)
+    failures = S.snapshot_catalog(spark, source, snap)[1]
+    cat = S.read_snapshot(spark, snap, tuple(name for name, _ in failures))
+    append_log(log_rows(spark, [("*", "snapshot catalog", None, t, e, 1) for t, e in failures]), f"{root}/log")
     from .catalog_jobs import write_catalog_tables
     write_catalog_tables(cat, f"{root}/catalog_tables")
     P.write_plan(cat, f"{root}/plan")
     copy_dir = f"{root}/staff_copy"
-    report, _, spec = _copy(spark, source, cat, copy_dir)
+    report, steps, spec = _copy(spark, source, cat, copy_dir)
     checks = M.post_load_checks(spark, cat, spec, copy_dir)
-    M.record_identity(spark, cat, spec, copy_dir)
+    M.record_identity(spark, cat, spec, copy_dir, read_staff(spark, source))
     ident = I.migrate_identity(cat)
     log = reduce(DataFrame.unionByName,
-                 [I.identity_log(ident), partition_log(cat), copy_log(report)])
+                 [I.identity_log(ident), partition_log(cat), copy_log(report), failed_steps(steps)])
     append_log(log, f"{root}/log")
 
     def per_server(df: DataFrame, name: str, value=None) -> DataFrame:
@@ -163,7 +173,6 @@ def copy_tables(spark: SparkSession, source: str, target: str | None = None) ->
     'no export' and NULL counts.  Each exported table goes through the same
     copy as hr.staff.
     """
-    import os
     root = target or job_dir(spark, source, "tables_copy")
     cat = S.read_catalog(spark, source)
     flagged = (P.set_migrate(cat).filter(F.col("migrate") & (F.col("kind") == "table"))
@@ -171,9 +180,9 @@ def copy_tables(spark: SparkSession, source: str, target: str | None = None) ->
     exported = {STAFF: f"{source.rstrip('/')}/staff_rows.parquet"}
     reports = []
     for (schema, table), path in exported.items():
-        if not os.path.exists(path):
+        raw = read_existing(spark, path, STAFF_SCHEMA)
+        if raw is None:
             continue
-        raw = spark.read.schema(read_staff(spark, source).schema).parquet(path)
         spec = R.table_spec(cat, schema, table)
         report, _ = M.copy_table(spark, raw, cat, spec, f"{root}/{schema}/{table}")
         reports.append(report.select("server", F.lit(schema).alias("schema"),
@@ -193,7 +202,6 @@ def copy_staff_stream(spark: SparkSession, source: str, target: str | None = Non
 
     Returns the per-server report over everything the stream has written.
     """
-    from ..sources.schemas import STAFF_SCHEMA
     from ..streaming.copy_stream import start_copy_stream, stream_report
     root = target or job_dir(spark, source, "staff_stream")
     cat = S.read_catalog(spark, source)
@@ -210,5 +218,5 @@ def copy_staff_stream(spark: SparkSession, source: str, target: str | None = Non
 def copy_progress(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Per server and partition, rows the staff copy wrote and rejected (running it if needed)."""
     out = target or job_dir(spark, source, "staff_copy")
-    servers = copy_staff(spark, source, out).select("server")
+    servers = copy_staff_resume(spark, source, out).select("server")
     return M.copy_progress(spark, out).join(servers, "server", "left_semi")

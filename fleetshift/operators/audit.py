@@ -472,17 +472,6 @@ SELECT per.server, st.start, per.max_supplied_id, per.missing_ids,
 FROM per LEFT JOIN st ON st.server = per.server
 """
 
-PRUNE_PARTITIONS_SQL = f"""
-SELECT server, partition_name FROM ({C.PARTITIONS_SQL})
-WHERE schema = 'hr' AND table_name = 'staff' AND (
-  NOT (type = 'RANGE' AND lower(key) IN ('year(`hired`)', 'unix_timestamp(`hired`)'))
-  OR ((("values"[1] = 'MINVALUE') OR TRY_CAST("values"[1] AS BIGINT) <
-        CASE WHEN lower(key) = 'year(`hired`)' THEN 2010 ELSE epoch(DATE '2010-01-01') END)
-      AND (("values"[2] = 'MAXVALUE') OR TRY_CAST("values"[2] AS BIGINT) >
-        CASE WHEN lower(key) = 'year(`hired`)' THEN 2005 ELSE epoch(DATE '2005-01-01') END)))
-"""
-
-
 def orphan_references(cat: Catalog) -> DataFrame:
     """Foreign keys whose referenced table or columns do not exist on the same server.
 

@@ -129,12 +129,13 @@ def count_routed(routed: DataFrame, by_server: bool = True) -> DataFrame:
 
 def cluster_by_index(df: DataFrame, index: list[tuple[Column, bool]], target: str,
                      partitions: int | None = None) -> None:
-    """Write rows in index order: sorted within each file, non-overlapping per server.
+    """Write rows in index order: sorted within each file, with key ranges that at most touch.
 
     ``index`` lists (key expression, descending) pairs; NULLs sort first.
     The rows are range-partitioned on (server, index key) and sorted within
     each partition, then written partitioned by server; each task holds one
-    contiguous key range, so files of a server never overlap and their
+    contiguous key range.  A row hash comes last, so a key with very many rows
+    spans several files.  Files of a server share no more than an end key, and their
     Parquet min/max statistics let readers skip data, as a BTREE would.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -142,7 +143,8 @@ def cluster_by_index(df: DataFrame, index: list[tuple[Column, bool]], target: st
     order = [F.col("server")] + [
         F.col(f"_k{i}").desc_nulls_first() if desc else F.col(f"_k{i}").asc_nulls_first()
         for i, (_, desc) in enumerate(index)]
-    (keyed.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    spread = F.xxhash64(*[c for c, t in df.dtypes if not t.startswith("map")])
+    (keyed.repartitionByRange(n, *order, spread).sortWithinPartitions(*order)
      .drop(*[f"_k{i}" for i in range(len(index))])
      .write.mode("overwrite").partitionBy("server").parquet(target))
 

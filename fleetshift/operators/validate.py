@@ -9,6 +9,8 @@ becomes one large group in a single task.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +49,7 @@ def analyzable_clauses(df: DataFrame, clauses: list[str]) -> tuple[dict[str, Col
             df.select(e.alias("_chk")).schema
             ok[cl] = e
         except Exception as exc:  # a clause in a dialect Spark cannot read
-            bad[cl] = str(exc).splitlines()[0][:300]
+            bad[cl] = str(exc)
     return ok, bad
 
 
@@ -89,15 +91,18 @@ def violated_checks(clauses: dict[str, Column], checks: str = "_checks") -> Colu
     """Per-row array of names of the row's server's checks that are FALSE.
 
     The rows must carry ``checks``: their server's array of (constraint_name,
-    clause) structs.  Each distinct clause is evaluated once per row and
-    looked up by its text.
+    clause) structs.  A clause is evaluated only on rows of servers that
+    declare it, so one that fails on its data stops no other server.
     """
     if not clauses:
         return F.array().cast("array<string>")
-    flags = F.create_map(*[x for cl, e in clauses.items()
-                           for x in (F.lit(cl), e.eqNullSafe(F.lit(False)))])
     empty = F.array().cast("array<struct<constraint_name:string,clause:string>>")
-    hit = F.filter(F.coalesce(F.col(checks), empty),
+    own = F.coalesce(F.col(checks), empty)
+    declared = F.array_compact(F.transform(own, lambda c: c["clause"]))
+    flags = F.create_map(*[
+        x for cl, e in clauses.items() for x in (
+            F.lit(cl), F.when(F.array_contains(declared, F.lit(cl)), e.eqNullSafe(F.lit(False))))])
+    hit = F.filter(own,
                    lambda c: F.coalesce(F.try_element_at(flags, c["clause"]), F.lit(False)))
     return F.transform(hit, lambda c: c["constraint_name"])
 
@@ -134,14 +139,21 @@ def member_violation(value: Column, members: Column, is_set: bool) -> Column:
 def key_text(spec: TableSpec, names: Column) -> Column:
     """Array of the row's values (as text) of the lower-cased column ``names``."""
     def pick(n):
-        expr = None
+        expr = F.when(F.lit(False), F.lit(""))
         for c in spec.columns:
             v = F.col(c.name).cast("string")
-            expr = F.when(n == c.name.lower(), v) if expr is None else expr.when(n == c.name.lower(), v)
+            expr = expr.when(n == c.name.lower(), v)
         return expr
     return F.transform(names, pick)
 
 
+def only_columns(spec: TableSpec, rules: DataFrame, *lists: str) -> TableSpec:
+    """The spec with only the columns that key rules name, so that scans read no others."""
+    names = rules.select(F.explode(F.concat(*lists))).distinct().collect()
+    used = {r[0].lower() for r in names if r[0]}
+    return replace(spec, columns=tuple(c for c in spec.columns if c.name.lower() in used))
+
+
 def check_unique(cast: DataFrame, keys: DataFrame, spec: TableSpec) -> DataFrame:
     """(server, constraint_name, violating_rows, repeated_keys) per primary or unique key.
 
@@ -151,6 +163,7 @@ def check_unique(cast: DataFrame, keys: DataFrame, spec: TableSpec) -> DataFrame
     the count is partially aggregated, so even a hot value (a NULL email on a
     large server) is combined map-side before the shuffle.
     """
+    spec = only_columns(spec, keys, "columns")
     per_key = cast.join(checked_broadcast(keys.groupBy("server").agg(
         F.collect_list(F.struct("constraint_name", "is_primary", "columns")).alias("_keys"))), "server")
     exploded = (per_key.select("server", F.explode("_keys").alias("k"), *spec.names())
@@ -206,6 +219,7 @@ def check_foreign_keys(cast: DataFrame, fks: DataFrame, spec: TableSpec,
     sides shuffle on the key value, which spreads even a hot server.
     """
     self_ref = fks.filter((F.col("remote_table") == spec.table) & (F.col("remote_schema") == spec.schema))
+    spec = only_columns(spec, self_ref, "columns", "remote_columns")
     rules = checked_broadcast(self_ref.groupBy("server").agg(
         F.collect_list(F.struct("constraint_name", "columns", "remote_columns")).alias("_fks")))
     child = (cast.join(rules, "server").select("server", F.explode("_fks").alias("f"), *spec.names())

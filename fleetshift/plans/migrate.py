@@ -14,11 +14,12 @@
    written,
 5. servers are marked complete only after all three writes have committed.
 
-A rerun skips complete servers and redoes the others; every write replaces
-only the partitions of the servers it writes, and numbering depends only on
-the input, so an interrupted run followed by a rerun equals one clean run.
-If the batch of servers fails, it is split in halves and retried, so one
-failing server does not stop the others; a server that fails alone is logged.
+A resumed run skips servers that are complete from the same files and redoes
+the others; every write replaces only the partitions of the servers it writes,
+and numbering depends only on the input, so an interrupted run that is resumed
+equals one clean run.  If a batch of servers fails, its halves are copied apart,
+so one failing server does not stop the others; it is logged and reported with
+no rows written.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from ..operators import layout as L
 from ..operators import validate as V
 from ..operators.convert import cast_columns, number_missing_ids
 from ..sources.catalog import Catalog
-from ..workspace import checked_broadcast, cut_lineage, run_concurrently
+from ..workspace import checked_broadcast, cut_lineage, read_existing, replace_servers, run_concurrently
 from . import rules as R
 from .log import LOG_SCHEMA, append_log, log_rows
 
@@ -149,23 +150,44 @@ def _write_servers(classified: DataFrame, target: CopyTarget, spec: R.TableSpec,
     run_concurrently([write_rows, write_quarantine, write_report])
 
 
-def _completed(spark: SparkSession, target: CopyTarget) -> DataFrame:
-    try:
-        return spark.read.schema("server string").parquet(target.complete).select("server").distinct()
-    except Exception:  # nothing complete yet
-        return spark.createDataFrame([], "server string")
+COMPLETE_SCHEMA = ("server string, accepted boolean, partition_name string, subpartition_name string, "
+                   "rows bigint, input string")
+
+
+def input_state(raw: DataFrame) -> str:
+    """Digest of the paths, sizes and times of the files that ``raw`` reads."""
+    files = raw.select("_metadata.file_path", "_metadata.file_size",
+                       "_metadata.file_modification_time").distinct()
+    return str(files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0])
+
+
+def start_anew(spark: SparkSession, target: CopyTarget) -> None:
+    """Empty the copy's tables, so that no row of an earlier input stays."""
+    for path in (target.rows, target.quarantine, target.report):
+        if read_existing(spark, path, "server string") is not None:
+            (spark.createDataFrame([], "server string, empty int").write.mode("overwrite")
+             .option("partitionOverwriteMode", "static").partitionBy("server").parquet(path))
+    spark.createDataFrame([], COMPLETE_SCHEMA).write.mode("overwrite").parquet(target.complete)
 
 
 def copy_table(spark: SparkSession, raw: DataFrame, cat: Catalog, spec: R.TableSpec,
-               target: str) -> tuple[DataFrame, DataFrame]:
+               target: str, resume: bool = False) -> tuple[DataFrame, DataFrame]:
     """Copy ``raw`` (rows of ``spec``'s table from every server) into ``target``.
 
+    The copy starts anew, unless it is to ``resume``: then servers that an
+    earlier run completed from the same, unchanged files are skipped.
     Returns the report of every server of ``raw`` and the log rows of this
     run (also appended to the persistent log).
     """
     t = CopyTarget(target)
     schema, table = spec.schema, spec.table
-    pending = raw.join(checked_broadcast(_completed(spark, t)), "server", "left_anti")
+    state, failed = input_state(raw), []
+    done = read_existing(spark, t.complete, COMPLETE_SCHEMA) if resume else None
+    if done is None or done.where(F.col("input") != state).limit(1).count():
+        start_anew(spark, t)
+        pending = raw
+    else:
+        pending = raw.join(cut_lineage(done.select("server").distinct()), "server", "left_anti")
     log_parts: list[DataFrame] = []
     extra = [c for c in ("extracted_at",) if c in raw.columns
              and c.lower() not in {x.name.lower() for x in spec.columns}]
@@ -177,36 +199,37 @@ def copy_table(spark: SparkSession, raw: DataFrame, cat: Catalog, spec: R.TableS
         # completion record: rows per server, outcome, partition and subpartition;
         # written only after all outputs of these servers have committed
         done = classified.groupBy("server", "accepted", "partition_name", "subpartition_name") \
-            .agg(F.count(F.lit(1)).alias("rows"))
+            .agg(F.count(F.lit(1)).alias("rows")).withColumn("input", F.lit(state))
         done.write.mode("append").parquet(t.complete)
         if bad:
             log_parts.append(log_rows(spark, [("*", "check constraint", schema, table,
                                                f"not evaluated: {cl}: {err}", 1)
                                               for cl, err in bad.items()]))
 
-    def run_isolated(servers: list[str]) -> None:
-        try:
-            run(pending.filter(F.col("server").isin(*servers)))
-        except Exception as exc:  # split the batch to isolate failing servers
-            if len(servers) == 1:
-                log_parts.append(log_rows(spark, [(servers[0], "copy rows", schema, table,
-                                                   "copy failed: " + str(exc).splitlines()[0][:300],
-                                                   1)]))
-                return
-            half = len(servers) // 2
-            run_isolated(servers[:half])
-            run_isolated(servers[half:])
+    def isolate(servers: list[str], error: Exception) -> None:
+        """Copy the halves of a failed batch apart, down to the failing servers."""
+        if len(servers) == 1:
+            failed.append(servers[0])
+            log_parts.append(log_rows(spark, [(servers[0], "copy rows", schema, table,
+                                               f"copy failed: {error}", 1)]))
+            return
+        half = len(servers) // 2
+        for part in (servers[:half], servers[half:]):
+            try:
+                run(pending.filter(F.col("server").isin(*part)))
+            except Exception as exc:
+                isolate(part, exc)
 
     try:
         run(pending)
-    except Exception:  # isolate the failing servers one batch at a time
-        servers = sorted(r["server"] for r in pending.select("server").distinct().collect())
-        if servers:
-            run_isolated(servers)
-
-    report = (spark.read.schema("server string, rows_read bigint, rows_written bigint, "
-                                "rows_rejected bigint, rows_over_blob_limit bigint")
-              .parquet(t.report).join(raw.select("server").distinct(), "server", "left_semi"))
+    except Exception as exc:
+        isolate(sorted(r["server"] for r in pending.select("server").distinct().collect()), exc)
+
+    columns = ", ".join(["server string", *(f"{c} bigint" for c in REPORT_COLUMNS[1:])])
+    report = read_existing(spark, t.report, columns)
+    if report is None:  # every server failed
+        report = spark.createDataFrame([], columns)
+    report = report.join(raw.select("server").distinct(), "server", "left_semi")
     rejected = report.filter(F.col("rows_rejected") > 0).select(
         "server", F.lit("copy rows").alias("operation"), F.lit(schema).alias("schema_name"),
         F.lit(table).alias("object_name"),
@@ -214,7 +237,13 @@ def copy_table(spark: SparkSession, raw: DataFrame, cat: Catalog, spec: R.TableS
         .alias("error_message"), F.col("rows_rejected").alias("failed_count"))
     log = reduce(DataFrame.unionByName, log_parts, rejected)
     append_log(log, t.log)
-    return report.select(*REPORT_COLUMNS), log
+    report = report.select(*REPORT_COLUMNS)
+    if failed:  # nothing of these servers was written
+        unread = raw.filter(F.col("server").isin(*failed)).groupBy("server").agg(
+            F.count(F.lit(1)).alias("rows_read"))
+        report = report.filter(~F.col("server").isin(*failed)).unionByName(
+            unread.select("*", *[F.lit(0).cast("bigint").alias(c) for c in REPORT_COLUMNS[2:]]))
+    return report, log
 
 
 def read_copied(spark: SparkSession, target: str) -> DataFrame:
@@ -244,14 +273,15 @@ def post_load_checks(spark: SparkSession, cat: Catalog, spec: R.TableSpec, targe
         F.col("orphan_rows").alias("violating_rows"))
     review = V.unique_violations(written, keys, spec).unionByName(
         V.orphan_rows(written, fks, spec, parents=written), allowMissingColumns=True)
-    (review.hint("rebalance", "server").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("server").parquet(t.review))
+    replace_servers(review, t.review, written.select("server").distinct())
     return uq.unionByName(fk)
 
 
 def record_identity(spark: SparkSession, cat: Catalog, spec: R.TableSpec, target: str,
-                    id_col: str = "id") -> DataFrame:
-    """Next identity value per server, after the numbered and supplied ids.
+                    raw: DataFrame, id_col: str = "id") -> DataFrame:
+    """Next identity value per server, after the supplied ids and all numbers given to ``raw``.
+
+    Numbers of rejected rows count too and are not given out again.
 
     Later inserts on the target continue from this value.
     """
@@ -259,8 +289,11 @@ def record_identity(spark: SparkSession, cat: Catalog, spec: R.TableSpec, target
     written = read_copied(spark, target)
     starts = R.identity_start(cat, spec.schema, spec.table)
     nxt = (written.groupBy("server").agg(F.max(id_col).alias("max_id"))
-           .join(starts, "server", "left")
-           .select("server", F.greatest(F.col("max_id") + 1, F.col("start")).cast("bigint")
+           .join(starts, "server", "full")
+           .join(raw.where(F.col(id_col).isNull()).groupBy("server").agg(F.count(F.lit(1)).alias("given")),
+                 "server", "left")
+           .select("server", F.greatest(F.col("max_id") + 1,
+                                        F.col("start") + F.coalesce("given", F.lit(0))).cast("bigint")
                    .alias("next_value")))
     nxt.write.mode("overwrite").parquet(t.identity)
     return spark.read.parquet(t.identity)

@@ -178,14 +178,14 @@ def plan_tables(cat: Catalog) -> dict[str, DataFrame]:
 
 def write_plan(cat: Catalog, plan_dir: str) -> dict[str, str]:
     """Write the plan's tables partitioned by server; a server's new plan replaces its old one."""
-    from ..workspace import run_concurrently
+    from ..workspace import replace_servers, run_concurrently
 
+    servers = cat.schemata.select("server").distinct()
     paths = {name: f"{plan_dir.rstrip('/')}/{name}" for name in plan_tables(cat)}
 
     def write(name, df):
         def go():
-            (df.hint("rebalance", "server").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("server").parquet(paths[name]))
+            replace_servers(df, paths[name], servers)
         return go
     run_concurrently([write(n, d) for n, d in plan_tables(cat).items()])
     return paths

@@ -49,9 +49,13 @@ def read_catalog(spark: SparkSession, root: str) -> Catalog:
     return Catalog(spark, root.rstrip("/"))
 
 
-def read_snapshot(spark: SparkSession, snapshot_dir: str) -> Catalog:
-    """Catalog tables of a snapshot written by ``snapshot_catalog``."""
-    return Catalog(spark, snapshot_dir.rstrip("/") + "/snapshot", suffix="")
+def read_snapshot(spark: SparkSession, snapshot_dir: str, missing: tuple[str, ...] = ()) -> Catalog:
+    """Catalog tables of a snapshot written by ``snapshot_catalog``.
+
+    Tables in ``missing``, which failed validation, are read as empty.
+    """
+    empty = {name: spark.createDataFrame([], CATALOG_SCHEMAS[name]) for name in missing}
+    return Catalog(spark, snapshot_dir.rstrip("/") + "/snapshot", suffix="", _frames=empty)
 
 
 def read_validated(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -92,13 +96,13 @@ def snapshot_catalog(spark: SparkSession, source_dir: str, snapshot_dir: str
                      ) -> tuple[DataFrame, list[tuple[str, str]]]:
     """Validate and store every catalog table, partitioned by server.
 
-    A server present in the new data replaces its earlier snapshot (dynamic
-    partition overwrite); other servers' snapshots stay.  A table that fails
+    A server present in the new data replaces its earlier snapshot in every
+    table; other servers' snapshots stay.  A table that fails
     validation is skipped and reported; the others go on.  Returns the row
     counts per (server, catalog_table), read back from the snapshot, and the
     list of (table, error) failures.
     """
-    from ..workspace import run_concurrently
+    from ..workspace import replace_servers, run_concurrently
 
     failures: list[tuple[str, str]] = []
     targets = {}
@@ -108,13 +112,14 @@ def snapshot_catalog(spark: SparkSession, source_dir: str, snapshot_dir: str
             frames[name] = read_validated(spark, f"{source_dir.rstrip('/')}/{name}.parquet", name)
             targets[name] = f"{snapshot_dir.rstrip('/')}/snapshot/{name}"
         except Exception as exc:  # one bad table must not stop the others
-            failures.append((name, str(exc).splitlines()[0][:500]))
+            failures.append((name, str(exc)))
+
+    if frames:
+        servers = frames.get("src_schemata", next(iter(frames.values()))).select("server").distinct()
 
     def write(name):
         def go():
-            (frames[name].hint("rebalance", "server").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("server").parquet(targets[name]))
+            replace_servers(frames[name], targets[name], servers)
         return go
 
     run_concurrently([write(n) for n in frames])

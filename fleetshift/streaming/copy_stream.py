@@ -24,16 +24,14 @@ from pyspark.sql.streaming import StreamingQuery
 from ..plans import migrate as M
 from ..plans import rules as R
 from ..sources.catalog import Catalog
-from ..workspace import cut_lineage
+from ..workspace import cut_lineage, read_existing
 
 STATE_SCHEMA = "batch bigint, server string, next_id bigint"
 
 
 def _previous_state(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        st = spark.read.schema(STATE_SCHEMA).parquet(path)
-        st.columns
-    except Exception:  # first batch: no state yet
+    st = read_existing(spark, path, STATE_SCHEMA)
+    if st is None:  # first batch
         return None
     earlier = st.filter(F.col("batch") < batch_id)
     last = earlier.groupBy("server").agg(F.max("batch").alias("batch"))

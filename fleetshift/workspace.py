@@ -10,7 +10,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from urllib.parse import quote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 WORK_CONF = "spark.fleetshift.work.dir"
@@ -40,33 +42,43 @@ def work_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, source: str, job: str) -> str:
     """Stable folder for the tables ``job`` writes for the source at ``source``.
 
-    The folder depends only on the source location and the library's code,
-    so a rerun of the same job finds the state of an earlier, interrupted run,
-    while changed code never resumes the work of older code.
+    It depends on the source's location alone, so a later run finds the
+    tables, logs and completion records of an earlier one.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/{code_fingerprint()}/{tag}/{job}"
+    location = source if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/{tag}/{job}"
 
 
-_FINGERPRINT: list[str] = []
+def read_existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
-def code_fingerprint() -> str:
-    """Short hash of this library's source files.
+def replace_servers(df: DataFrame, path: str, servers: DataFrame) -> None:
+    """Write ``df`` partitioned by server, replacing all that ``servers`` had at ``path``.
 
-    Job state lives under it, so changed code never resumes state that older
-    code left behind.
+    Dynamic overwrite touches only partitions that receive rows; those of
+    refreshed servers without any are emptied afterwards.
     """
-    if not _FINGERPRINT:
-        root = os.path.dirname(os.path.abspath(__file__))
-        h = hashlib.sha1()
-        for folder, _, files in sorted(os.walk(root)):
-            for name in sorted(f for f in files if f.endswith(".py")):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    h.update(name.encode())
-                    h.update(fh.read())
-        _FINGERPRINT.append(h.hexdigest()[:12])
-    return _FINGERPRINT[0]
+    spark = df.sparkSession
+    old = read_existing(spark, path, "server string")
+    known = [] if old is None else [r[0] for r in old.select("server").distinct().collect()]
+    (df.hint("rebalance", "server").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("server").parquet(path))
+    if not known:
+        return
+    names = spark.createDataFrame([(n,) for n in known], "server string")
+    stale = (names.join(servers, "server", "left_semi")
+             .join(df.select("server").distinct(), "server", "left_anti").collect())
+    empty = spark.createDataFrame([], df.drop("server").schema)
+    for row in stale:
+        empty.write.mode("overwrite").parquet(f"{path}/server={quote(row[0], safe=' @+,;()')}")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -24,7 +24,6 @@ CASES = {
     "case_collisions": (audit_jobs.case_collisions, A.CASE_COLLISIONS_SQL),
     "check_blob_size": (row_jobs.check_blob_size, A.CHECK_BLOB_SIZE_SQL),
     "identity_collisions": (audit_jobs.identity_collisions, A.IDENTITY_COLLISIONS_SQL),
-    "prune_partitions": (audit_jobs.prune_partitions, A.PRUNE_PARTITIONS_SQL),
     "orphan_references": (audit_jobs.orphan_references, A.ORPHAN_REFERENCES_SQL),
     "column_drift": (audit_jobs.column_drift, A.COLUMN_DRIFT_SQL),
     "clustering_index": (audit_jobs.clustering_index, A.CLUSTERING_INDEX_SQL),

@@ -32,7 +32,8 @@ def test_copy_invariants_and_rerun(spark, request, folder):
         assert read == written + rejected
     rows = spark.read.parquet(M.CopyTarget(target).rows)
     quarantine = spark.read.parquet(M.CopyTarget(target).quarantine)
-    assert rows.count() == sum(r[1] for r in report.values())
+    written = rows.count()
+    assert written == sum(r[1] for r in report.values())
     assert quarantine.count() == sum(r[2] for r in report.values())
     assert quarantine.filter(F.size("reasons") == 0).count() == 0
     # every written row of a partitioned server has a partition name
@@ -47,7 +48,7 @@ def test_copy_invariants_and_rerun(spark, request, folder):
     assert {s: r[3] for s, r in report.items()} == blob
     again = _report(migrate_jobs.copy_staff(spark, sf001, target))
     assert again == report
-    assert spark.read.parquet(M.CopyTarget(target).rows).count() == rows.count()
+    assert spark.read.parquet(M.CopyTarget(target).rows).count() == written
 
 
 def test_resume_equals_uninterrupted_run(spark, sf001):

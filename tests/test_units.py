@@ -196,7 +196,7 @@ def test_snapshot_skips_and_logs_a_malformed_table(spark, sf001):
     from fleetshift.jobs import catalog_jobs
     src = tempfile.mkdtemp(prefix="run-src-")
     for f in glob.glob(os.path.join(sf001, "src_*.parquet")):
-        shutil.copy(f, src)
+        shutil.copyfile(f, os.path.join(src, os.path.basename(f)))
     t = pq.read_table(os.path.join(src, "src_triggers.parquet"))
     bad = t.set_column(t.schema.get_field_index("action_order"), "action_order",
                        pa.array([str(v) for v in t.column("action_order").to_pylist()]))
