@@ -177,3 +177,7 @@ def column_drift(spark: SparkSession, source: str) -> DataFrame:
 
 def clustering_index(spark: SparkSession, source: str) -> DataFrame:
     return A.clustering_index(read_catalog(spark, source))
+
+
+def load_waves(spark: SparkSession, source: str) -> DataFrame:
+    return A.load_waves(read_catalog(spark, source))

@@ -18,7 +18,7 @@ from ..functions.values import valid_date
 from ..sources.catalog import Catalog
 from ..workspace import checked_broadcast, cut_lineage
 from . import catalog as C
-from .catalog import ceil_div
+from .catalog import BYTES_PER_HOUR, ceil_div
 
 
 def cast_failures(cast: DataFrame) -> DataFrame:
@@ -138,6 +138,27 @@ def fk_load_order(cat: Catalog) -> DataFrame:
             .select("server", "schema", "table_name", F.col("level").cast("int")))
 
 
+def load_waves(cat: Catalog, wave_bytes: int = BYTES_PER_HOUR) -> DataFrame:
+    """Waves in which each server's tables can be copied side by side, in a safe order.
+
+    Tables of one foreign-key level are taken from the largest down and cut
+    into waves of about ``wave_bytes``, by default an hour of copying.  Tables
+    without a level, in or behind a reference cycle, come last.
+    """
+    sizes = C.tables(cat).join(
+        cat.tables.select("server", F.col("table_schema").alias("schema"), "table_name", "data_length"),
+        ["server", "schema", "table_name"]).groupBy("server", "schema", "table_name").agg(
+        F.greatest(F.coalesce(F.max("data_length"), F.lit(0)), F.lit(0)).cast("bigint").alias("bytes"))
+    before = (Window.partitionBy("server", "level").orderBy(F.desc("bytes"), "schema", "table_name")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    total = F.coalesce(F.sum("bytes").over(before), F.lit(0))
+    waves = Window.partitionBy("server").orderBy(F.col("level").asc_nulls_last(), "slot")
+    return (fk_load_order(cat).join(sizes, ["server", "schema", "table_name"])
+            .withColumn("slot", (total - total % F.lit(wave_bytes)) / F.lit(wave_bytes))
+            .select("server", "schema", "table_name", "level", "bytes",
+                    F.dense_rank().over(waves).cast("int").alias("wave")))
+
+
 PROFILE_COLUMNS = ("id", "first_name", "last_name", "email", "hired", "separated", "job_code",
                    "store_id", "manager_id", "grade", "skills", "salary", "photo",
                    "last_update", "extracted_at")

@@ -118,3 +118,26 @@ def test_partition_bounds_of_each_method(spark):
         ("t_range", "old"): ("RANGE", "year(`d`)", False, ["MINVALUE", "2000"]),
         ("t_range", "new"): ("RANGE", "year(`d`)", False, ["2000", "MAXVALUE"]),
         ("t_hash", "p0"): ("HASH", "k", False, ["0"]), ("t_hash", "p1"): ("HASH", "k", False, ["1"])}
+
+
+def test_load_waves_hold_an_hour_and_follow_references(spark, sf001):
+    from fleetshift.jobs import audit_jobs
+    from fleetshift.operators.audit import load_waves
+    from fleetshift.sources.catalog import read_catalog
+    rows = load_waves(read_catalog(spark, sf001), wave_bytes=1_000_000).collect()
+    levels = {(r["server"], r["schema"], r["table_name"]): r["level"]
+              for r in audit_jobs.fk_load_order(spark, sf001).collect()}
+    assert {(r["server"], r["schema"], r["table_name"]): r["level"] for r in rows} == levels
+    servers = {}
+    for r in rows:
+        servers.setdefault(r["server"], []).append(r)
+    for own in servers.values():
+        own.sort(key=lambda r: (r["level"] is None, r["level"], -r["bytes"], r["schema"], r["table_name"])
+                 if r["level"] is not None else (True, 0, -r["bytes"], r["schema"], r["table_name"]))
+        wave, last, total = 0, None, 0
+        for r in own:
+            total = 0 if last is None or r["level"] != last[0] else total
+            slot = (r["level"], total // 1_000_000)
+            wave += slot != last
+            assert r["wave"] == wave
+            last, total = slot, total + r["bytes"]
