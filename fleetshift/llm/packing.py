@@ -132,6 +132,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, text: str = "tex
 
 
 PUNCTUATION = b".,;:!?#*$%&|<>()"
+SEPARATOR = b"\x01"
 
 
 def word_parts(word: bytes) -> tuple[bytes, bytes]:
@@ -141,7 +142,7 @@ def word_parts(word: bytes) -> tuple[bytes, bytes]:
     hold a special token such as <|endoftext|>, stay whole.
     """
     stem = word.rstrip(PUNCTUATION)
-    if b"<|" in word or not stem or not stem.decode()[-1].isalnum():
+    if b"<|" in word or not (stem[-1:].isalnum() or stem and stem.decode()[-1].isalnum()):
         return word, b""
     return stem.lower(), word[len(stem):]
 
@@ -165,6 +166,27 @@ class WordEncoder:
             cls._made[path] = cls(path, remembered)
         return cls._made[path]
 
+    def encoded(self, parts: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each part with its ids.
+
+        A call for many short strings costs more than their tokens, so they are
+        encoded as one text and cut at a control character, which has an id of
+        its own.  Parts that hold this character are encoded alone.
+        """
+        def ids(text: str) -> np.ndarray:
+            made = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            return np.array(made[0].ids, dtype="<u4")
+
+        plain = [p for p in parts if SEPARATOR not in p]
+        joined, mark = ids((b" " + SEPARATOR + b" ").join(plain).decode()), ids(SEPARATOR.decode())
+        if len(mark) == 1:
+            ends = [*np.flatnonzero(joined == mark[0]).tolist(), len(joined)]
+            starts, data = [0, *(e + 1 for e in ends)], joined.tobytes()
+            yield from ((p, data[4 * a:4 * b]) for p, a, b in zip(plain, starts, ends))
+        else:
+            plain = []
+        yield from ((p, ids(p.decode()).tobytes()) for p in set(parts).difference(plain))
+
     def texts(self, texts: list[bytes | None]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit numbers."""
         split = [(t or b"").split() for t in texts]
@@ -173,14 +195,9 @@ class WordEncoder:
         if len(self.parts) > self.remembered:
             self.parts.clear()
         # Closing punctuation is a token of its own, so the word before it is looked up without it.
-        new = {}
-        for words in split:
-            for word in words:
-                if word not in self.known and word not in new:
-                    new[word] = word_parts(word)
+        new = {word: word_parts(word) for word in set().union(*split).difference(self.known)}
         parts = list({p for pair in new.values() for p in pair if p not in self.parts})
-        for part, made in zip(parts, self.tokenizer.encode_batch_fast(
-                [p.decode() for p in parts], add_special_tokens=False)):
-            self.parts[part] = np.array(made.ids, dtype="<u4").tobytes()
+        for at in range(0, len(parts), 1000):
+            self.parts.update(self.encoded(parts[at:at + 1000]))
         self.known.update((word, self.parts[a] + self.parts[b]) for word, (a, b) in new.items())
-        return [b"".join([self.known[w] for w in words]) for words in split]
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
