@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from ..operators import audit as A
 from ..operators import catalog as C
 from ..operators import validate as V
+from ..operators.consolidate import consolidate_people
 from ..plans import rules as R
 from ..plans import stage as P
 from ..sources.catalog import read_catalog
@@ -181,3 +183,14 @@ def clustering_index(spark: SparkSession, source: str) -> DataFrame:
 
 def load_waves(spark: SparkSession, source: str) -> DataFrame:
     return A.load_waves(read_catalog(spark, source))
+
+
+def migration_units(spark: SparkSession, source: str) -> DataFrame:
+    return A.migration_units(read_catalog(spark, source))
+
+
+def consolidate_staff(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """One staff table of the whole fleet with new ids; each run writes a new folder below ``target``."""
+    folder = f"{target or job_dir(spark, source, 'fleet_staff')}/{uuid4().hex}"
+    return consolidate_people(staff(spark, source).raw, folder).select(
+        "new_id", "server", "old_id", "last_update", "new_manager_id")

@@ -159,6 +159,37 @@ def load_waves(cat: Catalog, wave_bytes: int = BYTES_PER_HOUR) -> DataFrame:
                     F.dense_rank().over(waves).cast("int").alias("wave")))
 
 
+def migration_units(cat: Catalog) -> DataFrame:
+    """Schemas of a server that foreign keys connect and that must move together.
+
+    A unit is named after its first schema.  Every schema starts as its own
+    unit and takes the first name among its neighbours' until none changes,
+    in as many rounds as the longest chain of schemas.  References to schemas
+    that the server doesn't have count for nothing.
+    """
+    nodes = cut_lineage(C.schemas(cat).distinct())
+    there = C.foreign_keys(cat).select("server", "schema", F.col("remote_schema").alias("other"))
+    back = there.select("server", F.col("other").alias("schema"), F.col("schema").alias("other"))
+    links = cut_lineage(there.union(back).where(F.col("schema") != F.col("other")).distinct()
+                        .join(nodes, ["server", "schema"], "left_semi")
+                        .join(nodes.withColumnRenamed("schema", "other"), ["server", "other"], "left_semi"))
+    units, moved = nodes.withColumn("unit", F.col("schema")), True
+    while moved:
+        near = (links.join(units.withColumnRenamed("schema", "other"), ["server", "other"])
+                .groupBy("server", "schema").agg(F.min("unit").alias("near")))
+        step = cut_lineage(units.join(near, ["server", "schema"], "left"))
+        moved = not step.where(F.col("near") < F.col("unit")).isEmpty()
+        units = step.select("server", "schema", F.least("unit", "near").alias("unit"))
+    sizes = (cat.tables.where(user_schema("table_schema") & (F.col("table_type") == "BASE TABLE"))
+             .groupBy("server", F.col("table_schema").alias("schema"))
+             .agg(F.count(F.lit(1)).alias("tables"), F.sum("data_length").alias("bytes")))
+    unit = Window.partitionBy("server", "unit")
+    return units.join(sizes, ["server", "schema"], "left").select(
+        "server", "schema", "unit", F.count(F.lit(1)).over(unit).alias("unit_schemas"),
+        F.coalesce(F.sum("tables").over(unit), F.lit(0)).cast("bigint").alias("unit_tables"),
+        F.coalesce(F.sum("bytes").over(unit), F.lit(0)).cast("bigint").alias("unit_bytes"))
+
+
 PROFILE_COLUMNS = ("id", "first_name", "last_name", "email", "hired", "separated", "job_code",
                    "store_id", "manager_id", "grade", "skills", "salary", "photo",
                    "last_update", "extracted_at")
@@ -268,8 +299,12 @@ def late_changes(rows: DataFrame, snapshot_time) -> DataFrame:
 
 
 def exact_repeats(rows: DataFrame) -> DataFrame:
-    """Rows, distinct rows and repeated rows per server (all columns compared)."""
-    per_row = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
+    """Rows, distinct rows and repeated rows per server (all columns compared).
+
+    Binary values are compared by their SHA-256, so that they aren't shuffled.
+    """
+    keys = [F.sha2(c, 256).alias(c) if t == "binary" else F.col(c) for c, t in rows.dtypes]
+    per_row = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     return per_row.groupBy("server").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows")) \
@@ -460,6 +495,34 @@ SELECT server, count(*) AS late_rows, count(DISTINCT id) AS late_ids, max(last_u
 FROM staff_rows WHERE last_update > TIMESTAMP '2026-12-01 02:00:00' GROUP BY server
 """
 
+MIGRATION_UNITS_SQL = f"""
+WITH RECURSIVE nodes AS (
+  SELECT DISTINCT server, schema_name AS schema FROM src_schemata
+  WHERE schema_name NOT IN {C.SYSTEM_SCHEMAS_SQL}),
+refs AS (
+  SELECT k.server, k.constraint_schema AS a, k.referenced_table_schema AS b
+  FROM src_key_columns k SEMI JOIN src_constraints r
+    ON r.server = k.server AND r.constraint_schema = k.constraint_schema AND r.table_name = k.table_name
+   AND r.constraint_name = k.constraint_name AND r.constraint_type = 'FOREIGN KEY'
+  WHERE k.referenced_column_name IS NOT NULL),
+links AS (
+  SELECT l.server, l.a, l.b
+  FROM (SELECT server, a, b FROM refs UNION SELECT server, b, a FROM refs) l
+  SEMI JOIN nodes n ON n.server = l.server AND n.schema = l.a
+  SEMI JOIN nodes m ON m.server = l.server AND m.schema = l.b),
+reach AS (
+  SELECT server, schema, schema AS other FROM nodes
+  UNION
+  SELECT r.server, r.schema, l.b FROM reach r JOIN links l ON l.server = r.server AND l.a = r.other),
+units AS (SELECT server, schema, min(other) AS unit, count(*) AS unit_schemas FROM reach GROUP BY ALL),
+sizes AS (
+  SELECT u.server, u.unit, count(t.table_name) AS unit_tables, coalesce(sum(t.data_length), 0) AS unit_bytes
+  FROM units u LEFT JOIN src_tables t
+    ON t.server = u.server AND t.table_schema = u.schema AND t.table_type = 'BASE TABLE'
+  GROUP BY ALL)
+SELECT server, schema, unit, unit_schemas, unit_tables, unit_bytes FROM units JOIN sizes USING (server, unit)
+"""
+
 EXACT_REPEATS_SQL = """
 SELECT server, sum(n) AS rows, count(*) AS distinct_rows, sum(n) - count(*) AS repeated_rows
 FROM (SELECT server, id, first_name, last_name, email, hired, separated, job_code, store_id,

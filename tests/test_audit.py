@@ -6,6 +6,7 @@ import pytest
 
 from fleetshift.jobs import audit_jobs, row_jobs
 from fleetshift.operators import audit as A
+from fleetshift.operators.consolidate import CONSOLIDATE_STAFF_SQL
 
 from .oracle import assert_same
 
@@ -27,6 +28,8 @@ CASES = {
     "orphan_references": (audit_jobs.orphan_references, A.ORPHAN_REFERENCES_SQL),
     "column_drift": (audit_jobs.column_drift, A.COLUMN_DRIFT_SQL),
     "clustering_index": (audit_jobs.clustering_index, A.CLUSTERING_INDEX_SQL),
+    "migration_units": (audit_jobs.migration_units, A.MIGRATION_UNITS_SQL),
+    "consolidate_staff": (audit_jobs.consolidate_staff, CONSOLIDATE_STAFF_SQL),
 }
 
 
