@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 from tokenizers import Tokenizer
 
-from fleetshift.llm.packing import fullest, pack, packing_plan, token_pieces
+from fleetshift.llm.packing import WordEncoder, fullest, pack, packing_plan, token_pieces
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -74,3 +74,13 @@ def test_repeated_rows_and_no_rows(repeated_docs, no_docs):
     assert len(rows) >= repeated_docs.count()
     check_packed(rows, 4096)
     assert pack(token_pieces(no_docs, WORDS)).collect() == []
+
+
+def test_words_that_hold_the_separator_keep_their_ids():
+    """Made-up texts with the control character that parts words in a joined text."""
+    texts = ["a\x01b plain \x01 x\x01, end.", "\x01", "", "plain words, only"]
+    encoder = WordEncoder(WORDS, remembered=3)
+    for _ in range(2):  # the second time after the remembered words were cleared
+        for text, data in zip(texts, encoder.texts([t.encode() for t in texts])):
+            assert np.frombuffer(data, "<u4").tolist() == encoder.tokenizer.encode(
+                text, add_special_tokens=False).ids
