@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.names import user_schema
 from ..operators import catalog as C
+from ..plans import exports as E
 from ..plans import identity as I
 from ..plans import migrate as M
 from ..plans import rules as R
@@ -16,7 +17,7 @@ from ..plans import stage as P
 from ..plans.log import append_log, log_rows
 from ..sources import catalog as S
 from ..sources.rows import read_staff
-from ..sources.schemas import STAFF_SCHEMA
+from ..sources.schemas import EXPORT_SCHEMA, STAFF_SCHEMA
 from ..workspace import job_dir, read_existing
 from .common import STAFF
 
@@ -166,33 +167,33 @@ def migrate_fleet(spark: SparkSession, source: str, target: str | None = None,
 
 
 def copy_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Copy every table flagged for migration that has exported rows.
+    """Copy every table flagged for migration: hr.staff and all tables in ``export_rows``.
 
-    The export folder holds one ``<table>_rows.parquet`` per exported table;
-    tables flagged for migration without an export are reported with status
-    'no export' and NULL counts.  Each exported table goes through the same
-    copy as hr.staff.
+    Returns one row per flagged table with its counts and a status: copied,
+    copied with rejects, failed, or no rows.  Failed tables, rejected rows and
+    checks that could not be evaluated are appended to the log.
     """
     root = target or job_dir(spark, source, "tables_copy")
     cat = S.read_catalog(spark, source)
     flagged = (P.set_migrate(cat).filter(F.col("migrate") & (F.col("kind") == "table"))
                .select("server", "schema", F.col("object_name").alias("table_name")))
-    exported = {STAFF: f"{source.rstrip('/')}/staff_rows.parquet"}
-    reports = []
-    for (schema, table), path in exported.items():
-        raw = read_existing(spark, path, STAFF_SCHEMA)
-        if raw is None:
-            continue
-        spec = R.table_spec(cat, schema, table)
-        report, _ = M.copy_table(spark, raw, cat, spec, f"{root}/{schema}/{table}")
-        reports.append(report.select("server", F.lit(schema).alias("schema"),
-                                     F.lit(table).alias("table_name"), *M.REPORT_COLUMNS[1:]))
-    counts = reduce(DataFrame.unionByName, reports) if reports else None
-    out = flagged.join(counts, ["server", "schema", "table_name"], "left") if counts is not None \
-        else flagged.select("*", *[F.lit(None).cast("bigint").alias(c) for c in M.REPORT_COLUMNS[1:]])
-    return out.withColumn("status", F.when(F.col("rows_read").isNull(), F.lit("no export"))
-                          .when(F.col("rows_rejected") > 0, F.lit("copied with rejects"))
-                          .otherwise(F.lit("copied")))
+    staff, _, _ = _copy(spark, source, cat, f"{root}/staff", resume=False)
+    report = staff.select("server", F.lit(STAFF[0]).alias("schema"), F.lit(STAFF[1]).alias("table_name"),
+                          *E.COUNTS, F.lit(None).cast("string").alias("error"))
+    exported = read_existing(spark, f"{source.rstrip('/')}/export_rows.parquet", EXPORT_SCHEMA)
+    if exported is not None:
+        wanted = flagged.withColumnRenamed("schema", "table_schema").distinct()
+        exported = exported.join(wanted, wanted.columns, "left_semi")
+        report = report.unionByName(E.copy_exports(exported, cat, root))
+    append_log(report.where((F.col("rows_rejected") > 0) | F.col("error").isNotNull()).select(
+        "server", F.lit("copy rows").alias("operation"), F.col("schema").alias("schema_name"),
+        F.col("table_name").alias("object_name"), F.coalesce("error", F.lit("rows rejected")).alias("error_message"),
+        F.col("rows_rejected").alias("failed_count")), f"{root}/log")
+    lost = F.col("rows_read") > F.col("rows_written") + F.col("rows_rejected")
+    return (flagged.join(report, E.TABLE, "left")
+            .withColumn("status", F.when(F.col("rows_read").isNull(), F.lit("no rows")).when(lost, F.lit("failed"))
+                        .when(F.col("rows_rejected") > 0, F.lit("copied with rejects")).otherwise(F.lit("copied")))
+            .select(*E.TABLE, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in E.COUNTS], "status"))
 
 
 def copy_staff_stream(spark: SparkSession, source: str, target: str | None = None,

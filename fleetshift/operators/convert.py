@@ -39,7 +39,7 @@ def cast_value(src: Column, source_type: T.DataType, spec: ColumnSpec) -> Column
     if t == "string":
         return src if isinstance(source_type, T.StringType) else src.cast("string")
     if t == "binary":
-        return src if isinstance(source_type, T.BinaryType) else src.try_cast("binary")
+        return F.unhex(src) if isinstance(source_type, T.StringType) else src  # text holds hexadecimal digits
     return src.try_cast(t)
 
 
@@ -110,9 +110,11 @@ def apply_defaults(df: DataFrame, defaults: DataFrame, spec: TableSpec,
 
 def number_missing_ids(df: DataFrame, starts: DataFrame, id_col: str = "id",
                        order: tuple[str, ...] = ("extracted_at", "last_update"),
-                       buckets: int | None = None) -> DataFrame:
+                       buckets: int | None = None, group: str = "server") -> DataFrame:
     """Give rows without an id consecutive numbers per server, from the server's start.
 
+    ``group`` names another column to number by, such as one for each table.
+
     Supplied ids are kept (``had_id`` true).  Missing ids get start, start+1,
     ... in ascending ``order``; ties are broken by a hash of the whole row
     and then the row itself, so the result does not depend on how the input
@@ -130,22 +132,22 @@ def number_missing_ids(df: DataFrame, starts: DataFrame, id_col: str = "id",
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     supplied = df.filter(F.col(id_col).isNotNull()).withColumn("had_id", F.lit(True))
     tie = F.xxhash64(*[F.col(c) for c in cols])
-    sort_cols = [F.col("server"), *[F.col(c) for c in order], F.col("_tie")]
+    sort_cols = [F.col(group), *[F.col(c) for c in order], F.col("_tie")]
     missing = (df.filter(F.col(id_col).isNull()).withColumn("_tie", tie)
                .repartitionByRange(n, *sort_cols)
                .withColumn("_bucket", F.spark_partition_id()))
     missing = cut_lineage(missing)
-    counts = missing.groupBy("server", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("server").orderBy("_bucket").rowsBetween(
+    counts = missing.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = counts.select("server", "_bucket",
+    offsets = counts.select(group, "_bucket",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("server", "_bucket").orderBy(
+    within = Window.partitionBy(group, "_bucket").orderBy(
         *[F.col(c).asc_nulls_first() for c in order], "_tie",
         *[F.col(c).asc_nulls_first() for c in cols if c not in order])
     numbered = (missing.withColumn("_rn", F.row_number().over(within))
-                .join(checked_broadcast(offsets, materialize=True), ["server", "_bucket"])
-                .join(checked_broadcast(starts.select("server", "start")), "server", "left")
+                .join(checked_broadcast(offsets, materialize=True), [group, "_bucket"])
+                .join(checked_broadcast(starts.select(group, "start")), group, "left")
                 .withColumn(id_col, (F.col("start") + F.col("_offset") + F.col("_rn") - 1)
                             .cast(df.schema[id_col].dataType))
                 .withColumn("had_id", F.lit(False)))

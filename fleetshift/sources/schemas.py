@@ -90,3 +90,8 @@ STAFF_SCHEMA = _struct(
     ("last_update", TS), ("extracted_at", TS))
 
 STAFF_COLUMNS: tuple[str, ...] = tuple(f.name for f in STAFF_SCHEMA.fields)
+
+# Rows of all other tables: one text per column, in the order of the columns.
+EXPORT_SCHEMA = T.StructType([
+    T.StructField("server", S), T.StructField("table_schema", S), T.StructField("table_name", S),
+    T.StructField("fields", T.ArrayType(S))])
