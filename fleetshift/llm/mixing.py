@@ -107,15 +107,16 @@ def plan_mix(docs: DataFrame, text: str = "text", source: str = "source", doc: s
     own = cut_lineage(running_total(own, "number", F.col("order"), F.col("size"), "before"))
 
     # The last pass takes documents as long as they fit, then the one that best fills the gap.
+    # Both tables below have one row per source, like those above, so broadcasting them is safe.
     fits = F.col("before") + F.col("size") <= F.col("rest")
     gaps = own.groupBy("number").agg(
         (F.first("rest") - F.coalesce(F.max(F.when(fits, F.col("before") + F.col("size"))), F.lit(0)))
         .alias("gap"))
     miss = F.abs(F.col("gap") - F.col("size"))
-    closing = (own.where(~fits).join(gaps, "number").where(miss < F.col("gap")).groupBy("number")
+    closing = (own.where(~fits).join(F.broadcast(gaps), "number").where(miss < F.col("gap")).groupBy("number")
                .agg(F.min(F.struct(miss.alias("miss"), "order", "before")).alias("closing")))
     closes = ((F.col("order") == F.col("closing.order")) & (F.col("before") == F.col("closing.before")))
-    own = own.join(closing, "number", "left").withColumn(
+    own = own.join(F.broadcast(closing), "number", "left").withColumn(
         "copies", F.col("passes") + (fits & (F.col("rest") > 0) | F.coalesce(closes, F.lit(False))).cast("int"))
 
     blocks = [max(1, math.ceil(s / block_words)) for s in sizes]
