@@ -6,6 +6,7 @@ vector over a host's pages form an equivalence class; classes that are large and
 frequent make up the template, nested by their element paths.  What is left are
 slots that differ by page.  Slots of menus and other frame parts are told by their
 names and by how much of their text is links; the text of the others is kept.
+Where a page marks its story as ``article`` or ``main``, slots outside need fewer links.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructType
 
 from ..workspace import cut_lineage
 
@@ -42,9 +44,10 @@ FRAME_NAMES = set(
     "pagination popup promo related replies respond search share sharing sidebar signup social sponsor "
     "sponsored subscribe taboola toolbar widget".split())
 STORY = {"article", "main"}
+Block = tuple[tuple[str, ...], str, int]
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
+def blocks(page: str) -> Iterator[Block]:
     """Text blocks in page order: path of open elements, text, and characters inside links.
 
     An element is written with its names and its number among those like it in its parent.
@@ -95,90 +98,130 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     yield from flush()
 
 
-def is_frame(path: tuple[str, ...]) -> bool:
-    """Whether a path leads through a menu, header, footer, advert, comment or other frame part."""
-    story = False
-    for element in path:
-        element = element.rpartition(":")[0]
-        name, *names = element.removesuffix("!hidden").split(".")
-        story = story or name in STORY
-        if (name in FRAME or element.endswith("!hidden") or name == "footer" or name == "header" and not story
-                or name not in ("body", "html", *STORY)
-                and any(w in FRAME_NAMES for n in names for w in re.split(r"[-_]+", n))):
-            return True
-    return False
-
-
-def in_story(path: tuple[str, ...]) -> bool:
-    return any(re.split("[.:!]", e)[0] in STORY for e in path)
-
-
-def text_token(text: str) -> str:
-    return "=" + xxhash.xxh3_128_hexdigest(text)
-
-
-TOKENS = ArrayType(StructType().add("token", StringType()).add("times", IntegerType())
+@lru_cache(maxsize=1 << 16)
+def kind(element: str) -> str:
+    """What an element of a path is by its name and names: "frame", "header", "story" or nothing."""
+    element = element.rpartition(":")[0]
+    name, *names = element.removesuffix("!hidden").split(".")
+    words = [re.split(r"[-_]+", n) for n in names]
+    if name in FRAME or name == "footer" or element.endswith("!hidden"):
+        return "frame"
+    if name in STORY:
+        return "story"
+    if name not in ("body", "html") and any(FRAME_NAMES & {*w} for w in words):
+        return "frame"
+    return "header" if name == "header" else ""
+
+
+def story_depth(path: tuple[str, ...]) -> int:
+    """Length of the path to the innermost ``article`` or ``main``; 0 outside of them."""
+    for n in range(len(path), 0, -1):
+        if kind(path[n - 1]) == "story":
+            return n
+    return 0
+
+
+def without_frame(found: list[Block]) -> list[Block]:
+    """Blocks outside menus, headers, footers, adverts, comments and other frame parts."""
+    def framed(path: tuple[str, ...]) -> bool:
+        story = False
+        for mark in map(kind, path):
+            story = story or mark == "story"
+            if mark == "frame" or mark == "header" and not story:
+                return True
+        return False
+
+    return [b for b in found if not framed(b[0])]
+
+
+def near_story(found: list[Block]) -> list[Block]:
+    """Blocks inside ``article`` or ``main``, and those outside whose element has few links."""
+    depths = [story_depth(b[0]) for b in found]
+    if all(depths) or not any(depths):
+        return found
+    above = {b[0][:n] for b, depth in zip(found, depths) for n in range(depth)}
+    sums: dict[tuple[str, ...], list[int]] = {}
+    places = []
+    for (path, text, links), depth in zip(found, depths):
+        places.append(() if depth else path if path[:-1] in above else path[:-1])
+        own = sums.setdefault(places[-1], [0, 0])
+        own[:] = own[0] + len(text), own[1] + links
+    return [b for b, place in zip(found, places) if not place or 4 * sums[place][1] <= sums[place][0]]
+
+
+def token(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) - 2 ** 63
+
+
+TOKENS = ArrayType(StructType().add("token", LongType()).add("fixed", BooleanType()).add("times", IntegerType())
                    .add("chars", LongType()).add("links", LongType()))
+ROOT = token("")  # stands once on every page
 
 
 @F.arrow_udf(TOKENS)
 def page_tokens(pages: pa.Array) -> pa.Array:
-    """Element paths and texts of each page, how often they occur, and their characters in all and in links."""
+    """Element paths and texts (``fixed``) of each page, how often they occur, and their characters in all and in links."""
     rows = []
     for page in pages:
-        found: dict[str, list[int]] = {}
-        for path, text, links in blocks(page.as_py() or ""):
-            for token in (">".join(path), text_token(text)):
-                sums = found.setdefault(token, [0, 0, 0])
-                sums[:] = sums[0] + 1, sums[1] + len(text), sums[2] + links
-        rows.append([{"token": t, "times": n, "chars": c, "links": k} for t, (n, c, k) in found.items()])
-    kind = pa.struct([("token", pa.string()), ("times", pa.int32()), ("chars", pa.int64()), ("links", pa.int64())])
-    return pa.array(rows, pa.list_(kind))
+        found = list(blocks(page.as_py() or ""))
+        sums: dict[tuple[int, bool], list[int]] = {(ROOT, False): [1, 0, 0]}
+        for path, text, links in found:
+            for key in ((token(">".join(path)), False), (token("=" + text), True)):
+                own = sums.setdefault(key, [0, 0, 0])
+                own[:] = own[0] + 1, own[1] + len(text), own[2] + links
+        rows.append([{"token": t, "fixed": f, "times": n, "chars": c, "links": k}
+                     for (t, f), (n, c, k) in sums.items()])
+    tokens = pa.struct([("token", pa.int64()), ("fixed", pa.bool_()), ("times", pa.int32()), ("chars", pa.int64()),
+                        ("links", pa.int64())])
+    return pa.array(rows, pa.list_(tokens))
 
 
 @F.arrow_udf(StringType())
 def slot_text(pages: pa.Array, frames: pa.Array) -> pa.Array:
-    """Text of each page's slots, without what its host's template marks as frame."""
+    """Text of each page's slots, without what its host's template marks as frame.
+
+    Inside ``article`` and ``main``, a slot of links is left out only where it holds mostly links on the page itself.
+    """
     rows = []
     for page, frame in zip(pages, frames):
-        found = [b for b in blocks(page.as_py() or "") if not is_frame(b[0])]
-        story = [b for b in found if in_story(b[0])]
-        if not story and frame.is_valid:
+        found = without_frame(list(blocks(page.as_py() or "")))
+        if frame.is_valid:
             fixed = set(frame.as_py())
-            found = [b for b in found if ">".join(b[0]) not in fixed and text_token(b[1]) not in fixed]
-        rows.append("\n\n".join(b[1] for b in story or found))
+            found = [b for b in found if token("=" + b[1]) not in fixed
+                     and (token(">".join(b[0])) not in fixed or story_depth(b[0]) and 2 * b[2] <= len(b[1]))]
+        rows.append("\n\n".join(b[1] for b in near_story(found)))
     return pa.array(rows, pa.string())
 
 
 def host_frames(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
     """Per host, the template's fixed texts and the paths of its slots that hold mostly links."""
-    tokens = pages.select("_host", "_page", F.inline(page_tokens("_html")))
-    counted = cut_lineage(tokens.groupBy("_host", "token").agg(
-        F.count("*").alias("pages"), F.bit_xor(F.xxhash64("_page", "times")).alias("vector"),
+    parsed = pages.select("_host", page_tokens("_html").alias("tokens"))
+    pages = parsed.withColumn("page", F.monotonically_increasing_id())
+    counted = cut_lineage(pages.select("_host", "page", F.inline("tokens")).groupBy("_host", "token", "fixed").agg(
+        F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "times")).alias("vector"),
         F.sum("chars").alias("chars"), F.sum("links").alias("links")).where(F.col("pages") >= min_pages))
-    hosts = pages.groupBy("_host").agg(F.count("*").alias("all"))
+    hosts = counted.where(F.col("token") == ROOT).select("_host", F.col("pages").alias("all"))
     frequent = counted.join(hosts, "_host").where(F.col("pages") >= min_share * F.col("all"))
     classes = frequent.groupBy("_host", "pages", "vector").agg(
-        F.collect_list(F.struct("token", "chars", "links")).alias("tokens"))
+        F.collect_list(F.struct("token", "fixed", "chars", "links")).alias("tokens"))
     template = classes.where(F.size("tokens") > 1).select("_host", F.inline("tokens"))
-    fixed = F.col("token").startswith("=") | (2 * F.col("links") > F.col("chars"))
-    return template.where(fixed).groupBy("_host").agg(F.collect_list("token").alias("_frame"))
+    frame = F.col("fixed") | (2 * F.col("links") > F.col("chars"))
+    return template.where(frame).groupBy("_host").agg(F.collect_list("token").alias("_frame"))
 
 
-def main_text(pages: DataFrame, content: str = "html", url: str = "url", page: str = "page_id",
+def main_text(pages: DataFrame, content: str = "html", url: str = "url",
               min_pages: int = 4, min_share: float = 0.5) -> DataFrame:
     """Every page with its columns and ``text``, its main text with blocks parted by a blank line.
 
-    A template is deduced for hosts with ``min_pages`` pages or more, from tokens
-    on at least ``min_share`` of them; its size is bounded by that of two pages.
-    Pages that mark their story as ``article`` or ``main`` keep all of it but
-    frame parts inside.  Pages of smaller hosts are read by element names alone.
+    A template is deduced for hosts with ``min_pages`` pages or more, from
+    tokens on at least ``min_share`` of them; its size is bounded by that of two pages.
+    It is taken away from every page of the host.  Pages of smaller hosts are read
+    by their elements alone.
     A NULL or empty page has an empty text; pages without a URL form one host.
     Repeated rows get the same text.
     """
     pages = pages.drop("text", "_host", "_frame")
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[^/?#]*//(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    frames = host_frames(pages.select(host.alias("_host"), F.col(page).alias("_page"),
-                                      F.col(content).alias("_html")), min_pages, min_share)
+    frames = host_frames(pages.select(host.alias("_host"), F.col(content).alias("_html")), min_pages, min_share)
     return (pages.withColumn("_host", host).join(frames, "_host", "left")
             .withColumn("text", slot_text(F.col(content), F.col("_frame"))).select(*pages.columns, "text"))

@@ -29,3 +29,15 @@ def test_template_of_a_host_is_taken_away(spark):
     assert len(rows) == 24
     assert {r["text"] for r in rows} == {f"Story {i} begins.\n\nIt ends with {i * 7}." for i in range(12)}
     assert main_text(pages.limit(0)).collect() == []
+
+
+def texts(spark, pages, host="made-up.example"):
+    rows = [(i, f"https://{host}/{i}", p) for i, p in enumerate(pages)]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
+
+
+def test_template_decides_inside_and_outside_an_article(spark):
+    pages = [f"<body><article><h1>Title {i}</h1><p>Read this in our app.</p></article><div><p>Story {i} goes on here.</p>"
+             f"</div><div><p><a href=x>Another story {i}</a></p></div></body>" for i in range(8)]
+    assert texts(spark, pages) == [f"Title {i}\n\nStory {i} goes on here." for i in range(8)]
