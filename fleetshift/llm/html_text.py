@@ -43,6 +43,8 @@ FRAME_NAMES = set(
     "cookies consent disqus footer login menu modal navbar navigation nav newsletter notice notices outbrain "
     "pagination popup promo related replies respond search share sharing sidebar signup social sponsor "
     "sponsored subscribe taboola toolbar widget".split())
+# First words of names that say what an element has, or which page builder made it, not what it is.
+MODIFIERS = {"has", "no", "with", "without", "elementor"}
 STORY = {"article", "main"}
 Block = tuple[tuple[str, ...], str, int]
 
@@ -108,7 +110,7 @@ def kind(element: str) -> str:
         return "frame"
     if name in STORY:
         return "story"
-    if name not in ("body", "html") and any(FRAME_NAMES & {*w} for w in words):
+    if name not in ("body", "html") and any(w[0] not in MODIFIERS and FRAME_NAMES & {*w} for w in words):
         return "frame"
     return "header" if name == "header" else ""
 
@@ -122,16 +124,35 @@ def story_depth(path: tuple[str, ...]) -> int:
 
 
 def without_frame(found: list[Block]) -> list[Block]:
-    """Blocks outside menus, headers, footers, adverts, comments and other frame parts."""
-    def framed(path: tuple[str, ...]) -> bool:
-        story = False
-        for mark in map(kind, path):
-            story = story or mark == "story"
-            if mark == "frame" or mark == "header" and not story:
-                return True
-        return False
-
-    return [b for b in found if not framed(b[0])]
+    """Blocks outside menus, headers, footers, adverts, comments and other frame parts.
+
+    An element that holds most of the story's unlinked text is no frame part, whatever
+    its names.  The story is the largest ``article`` or ``main``, else the whole page.
+    Inner elements are judged first, and what they take away no longer counts.
+    """
+    sizes: dict[tuple[str, ...], int] = {}
+    frames: dict[int, dict[tuple[str, ...], list[int]]] = {}
+    for i, (path, text, links) in enumerate(found):
+        depth = story_depth(path)
+        if depth:
+            sizes[path[:depth]] = sizes.get(path[:depth], 0) + len(text) - links
+        inside = False
+        for n, element in enumerate(path, 1):
+            mark = kind(element)
+            inside = inside or mark == "story"
+            if mark == "frame" or mark == "header" and not inside:
+                frames.setdefault(n, {}).setdefault(path[:n], []).append(i)
+    if not frames:
+        return found
+    story = max(sizes, key=sizes.get, default=())
+    weights = [len(text) - links if path[:len(story)] == story and story_depth(path) == len(story) else 0
+               for path, text, links in found]
+    gone: set[int] = set()
+    for depth in sorted(frames, reverse=True):
+        total = sum(w for i, w in enumerate(weights) if i not in gone)
+        gone.update(*[own for own in frames[depth].values()
+                      if 2 * sum(weights[i] for i in own if i not in gone) <= total])
+    return [b for i, b in enumerate(found) if i not in gone]
 
 
 def near_story(found: list[Block]) -> list[Block]:

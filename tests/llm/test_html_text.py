@@ -41,3 +41,15 @@ def test_template_decides_inside_and_outside_an_article(spark):
     pages = [f"<body><article><h1>Title {i}</h1><p>Read this in our app.</p></article><div><p>Story {i} goes on here.</p>"
              f"</div><div><p><a href=x>Another story {i}</a></p></div></body>" for i in range(8)]
     assert texts(spark, pages) == [f"Title {i}\n\nStory {i} goes on here." for i in range(8)]
+
+
+def test_names_of_an_element_around_the_story_do_not_count(spark):
+    story = "<p>A story that is long enough to be most of it.</p>"
+    ad = '<div class="ad">Buy this</div>'
+    told = "A story that is long enough to be most of it."
+    comments = '<div id="comments">' + '<div class="comment">I think that this is a very long story.</div>' * 9 + "</div>"
+    assert texts(spark, [
+        f'<div class="layout has-sidebar"><article>{story}{ad}</article></div>',
+        f'<div class="elementor-widget">{story}{ad}</div>',
+        f'<form id="search-page"><main><div class="content-widget">{story}</div>{ad}</main></form>']) == [told] * 3
+    assert texts(spark, [f'<div class="post comments-open">{story}{comments}</div>']) == [told]
