@@ -179,9 +179,13 @@ TOKENS = ArrayType(StructType().add("token", LongType()).add("fixed", BooleanTyp
 ROOT = token("")  # stands once on every page
 
 
-@F.arrow_udf(TOKENS)
+@F.arrow_udf(StructType().add("content", LongType()).add("tokens", TOKENS))
 def page_tokens(pages: pa.Array) -> pa.Array:
-    """Element paths and texts (``fixed``) of each page, how often they occur, and their characters in all and in links."""
+    """A hash of each page's text outside its frame, and its tokens.
+
+    Tokens are element paths and texts (``fixed``), with how often they occur
+    and their characters in all and in links.
+    """
     rows = []
     for page in pages:
         found = list(blocks(page.as_py() or ""))
@@ -190,11 +194,11 @@ def page_tokens(pages: pa.Array) -> pa.Array:
             for key in ((token(">".join(path)), False), (token("=" + text), True)):
                 own = sums.setdefault(key, [0, 0, 0])
                 own[:] = own[0] + 1, own[1] + len(text), own[2] + links
-        rows.append([{"token": t, "fixed": f, "times": n, "chars": c, "links": k}
-                     for (t, f), (n, c, k) in sums.items()])
+        rows.append({"content": token("\n".join(b[1] for b in without_frame(found))), "tokens": [
+            {"token": t, "fixed": f, "times": n, "chars": c, "links": k} for (t, f), (n, c, k) in sums.items()]})
     tokens = pa.struct([("token", pa.int64()), ("fixed", pa.bool_()), ("times", pa.int32()), ("chars", pa.int64()),
                         ("links", pa.int64())])
-    return pa.array(rows, pa.list_(tokens))
+    return pa.array(rows, pa.struct([("content", pa.int64()), ("tokens", pa.list_(tokens))]))
 
 
 @F.arrow_udf(StringType())
@@ -215,11 +219,14 @@ def slot_text(pages: pa.Array, frames: pa.Array) -> pa.Array:
 
 
 def host_frames(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """Per host, the template's fixed texts and the paths of its slots that hold mostly links."""
-    parsed = pages.select("_host", page_tokens("_html").alias("tokens"))
-    pages = parsed.withColumn("page", F.monotonically_increasing_id())
-    counted = cut_lineage(pages.select("_host", "page", F.inline("tokens")).groupBy("_host", "token", "fixed").agg(
-        F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "times")).alias("vector"),
+    """Per host, the template's fixed texts and the paths of its slots that hold mostly links.
+
+    Pages with the same text outside their frame are copies and count once.
+    """
+    parsed = pages.select("_host", page_tokens("_html").alias("_parsed")).select("_host", "_parsed.*")
+    distinct = parsed.groupBy("_host", "content").agg(F.first("tokens").alias("tokens"))
+    counted = cut_lineage(distinct.select("_host", "content", F.inline("tokens")).groupBy("_host", "token", "fixed").agg(
+        F.count("*").alias("pages"), F.bit_xor(F.xxhash64("content", "times")).alias("vector"),
         F.sum("chars").alias("chars"), F.sum("links").alias("links")).where(F.col("pages") >= min_pages))
     hosts = counted.where(F.col("token") == ROOT).select("_host", F.col("pages").alias("all"))
     frequent = counted.join(hosts, "_host").where(F.col("pages") >= min_share * F.col("all"))
@@ -234,7 +241,7 @@ def main_text(pages: DataFrame, content: str = "html", url: str = "url",
               min_pages: int = 4, min_share: float = 0.5) -> DataFrame:
     """Every page with its columns and ``text``, its main text with blocks parted by a blank line.
 
-    A template is deduced for hosts with ``min_pages`` pages or more, from
+    A template is deduced for hosts with ``min_pages`` different pages or more, from
     tokens on at least ``min_share`` of them; its size is bounded by that of two pages.
     It is taken away from every page of the host.  Pages of smaller hosts are read
     by their elements alone.

@@ -53,3 +53,11 @@ def test_names_of_an_element_around_the_story_do_not_count(spark):
         f'<div class="elementor-widget">{story}{ad}</div>',
         f'<form id="search-page"><main><div class="content-widget">{story}</div>{ad}</main></form>']) == [told] * 3
     assert texts(spark, [f'<div class="post comments-open">{story}{comments}</div>']) == [told]
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    copy = "<body><div>Menu 0</div><p>One story.</p><p>In two parts.</p></body>"
+    other = [f"<body><div>Menu {i}</div><p>Other {i}.</p><p>Its end {i}.</p></body>" for i in range(1, 5)]
+    found = texts(spark, [copy] * 6 + other)
+    assert found[:6] == ["Menu 0\n\nOne story.\n\nIn two parts."] * 6
+    assert found[6] == "Menu 1\n\nOther 1.\n\nIts end 1."
