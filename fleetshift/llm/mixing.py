@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -77,6 +77,43 @@ class SplittingTree:
         return out
 
 
+def fill_gaps(docs: DataFrame, gaps: dict[int, float], at_once: int = 1000) -> tuple[DataFrame, dict[int, float]]:
+    """Take documents in the order of the hash ``order``, each that fits into what is left of its source's gap.
+
+    Returns the documents taken (``number``, ``order``, ``before``, and ``gap``, what
+    was missing before each) and what is missing in the end, which is less than
+    any document left.  Each round looks at about ``at_once`` documents of a source
+    that are short enough, so no source is gathered in one task.
+    """
+    spark, gaps = docs.sparkSession, dict(gaps)
+    rounds = [spark.createDataFrame([], "number int, order long, before long, gap double")]
+    seen = dict.fromkeys(gaps, -2 ** 63 - 1)
+    while True:
+        def fitting(ends: dict[int, int]) -> DataFrame:
+            table = spark.createDataFrame([(i, gaps[i], seen[i] + 1, end) for i, end in ends.items()],
+                                          "number int, gap double, start long, end long")
+            return docs.select("number", "order", "before", "size").join(F.broadcast(table), "number").where(
+                (F.col("size") > 0) & (F.col("size") <= F.col("gap")) & F.col("order").between(F.col("start"), F.col("end")))
+
+        top = 2 ** 63 - 1
+        counts = fitting({i: top for i, gap in gaps.items() if gap >= 1 and seen[i] < top}).groupBy("number").count().collect()
+        if not counts:
+            return reduce(DataFrame.unionByName, rounds), gaps
+        ends = {i: min(top, seen[i] + 1 + (top - seen[i]) * at_once // n) for i, n in counts}
+        start = F.struct(F.first("gap").alias("gap"),
+                         F.array().cast("array<struct<order:bigint,before:bigint,gap:double>>").alias("taken"))
+        found = cut_lineage(fitting(ends).groupBy("number").agg(
+            F.sort_array(F.collect_list(F.struct("order", F.col("before").cast("long").alias("before"), "size"))).alias("docs"),
+            start.alias("start")).select("number", F.aggregate("docs", F.col("start"), lambda own, d: F.when(
+                d["size"] <= own["gap"], F.struct(
+                    (own["gap"] - d["size"]).alias("gap"), F.array_append(own["taken"], F.struct(
+                        d["order"].alias("order"), d["before"].alias("before"), own["gap"].alias("gap"))).alias("taken")))
+                .otherwise(own)).alias("own")))
+        rounds.append(found.select("number", F.inline("own.taken")))
+        gaps.update(found.select("number", "own.gap").collect())
+        seen.update(ends)
+
+
 def plan_mix(docs: DataFrame, text: str = "text", source: str = "source", doc: str = "doc_id",
              weights: Sequence[float] = (5, 2, 1), most: float = 3.0, seed: int = 7,
              block_words: int = 1 << 14, shard_words: int = 1 << 21) -> DataFrame:
@@ -85,8 +122,9 @@ def plan_mix(docs: DataFrame, text: str = "text", source: str = "source", doc: s
     Sources in code-point order, the missing one last, take ``weights`` in
     turn.  Returns one row per document id: ``doc``, ``size`` (words),
     ``source_size``, ``target`` (words of its source) and ``shards``, the
-    shard of each copy taken.  A source's last pass ends at the document
-    closest to the target; one more document may fill what is then missing.
+    shard of each copy taken.  A source's last pass skips documents longer than
+    what is missing to the target; when no other is left, the one that comes
+    closest to the target may exceed it.
     NULL and empty texts have no words and are taken along with their block.
     Rows that share an id are one document, of the smallest of their sources.
     The driver holds one row per source.
@@ -106,18 +144,22 @@ def plan_mix(docs: DataFrame, text: str = "text", source: str = "source", doc: s
     own = own.join(table, own["source"].eqNullSafe(table["name"])).drop("name", "source")
     own = cut_lineage(running_total(own, "number", F.col("order"), F.col("size"), "before"))
 
-    # The last pass takes documents as long as they fit, then the one that best fills the gap.
-    # Both tables below have one row per source, like those above, so broadcasting them is safe.
+    # The last pass takes documents up to the first that doesn't fit, then all others that do, then the one
+    # that best fills the gap.  Broadcast tables have one row per source, like those above, so they are small.
     fits = F.col("before") + F.col("size") <= F.col("rest")
-    gaps = own.groupBy("number").agg(
-        (F.first("rest") - F.coalesce(F.max(F.when(fits, F.col("before") + F.col("size"))), F.lit(0)))
-        .alias("gap"))
-    miss = F.abs(F.col("gap") - F.col("size"))
-    closing = (own.where(~fits).join(F.broadcast(gaps), "number").where(miss < F.col("gap")).groupBy("number")
+    gaps = dict(own.groupBy("number").agg(F.first("rest") - F.coalesce(
+        F.max(F.when(fits, F.col("before") + F.col("size"))), F.lit(0))).collect())
+    taken, gaps = fill_gaps(own.where(~fits), gaps)
+    own = own.join(taken, ["number", "order", "before"], "left")
+    fits = fits | F.col("gap").isNotNull()
+    left = own.sparkSession.createDataFrame(list(gaps.items()), "number int, left double")
+    miss = F.abs(F.col("left") - F.col("size"))
+    closing = (own.where(~fits).join(F.broadcast(left), "number").where(miss < F.col("left")).groupBy("number")
                .agg(F.min(F.struct(miss.alias("miss"), "order", "before")).alias("closing")))
     closes = ((F.col("order") == F.col("closing.order")) & (F.col("before") == F.col("closing.before")))
-    own = own.join(F.broadcast(closing), "number", "left").withColumn(
-        "copies", F.col("passes") + (fits & (F.col("rest") > 0) | F.coalesce(closes, F.lit(False))).cast("int"))
+    own = own.join(F.broadcast(closing), "number", "left").withColumns({
+        "copies": F.col("passes") + (fits & (F.col("rest") > 0) | F.coalesce(closes, F.lit(False))).cast("int"),
+        "last_before": F.coalesce(F.col("rest") - F.col("gap"), "before").cast("long")})
 
     blocks = [max(1, math.ceil(s / block_words)) for s in sizes]
     last = [min(b, math.ceil(r / block_words)) for b, r in zip(blocks, rest)]
@@ -126,17 +168,18 @@ def plan_mix(docs: DataFrame, text: str = "text", source: str = "source", doc: s
     blocks_of, last_of, passes_of = map(np.array, (blocks, last, passes))
 
     @F.pandas_udf("array<int>")
-    def shards(number: pd.Series, before: pd.Series, copies: pd.Series) -> pd.Series:
+    def shards(number: pd.Series, before: pd.Series, last_before: pd.Series, copies: pd.Series) -> pd.Series:
         row = np.repeat(np.arange(len(number)), copies)
         own = number.to_numpy()[row]
         turn = np.arange(len(row)) - np.repeat(np.cumsum(copies) - copies, copies).to_numpy()
         block = np.minimum(before.to_numpy()[row] // block_words, blocks_of[own] - 1)
-        block = np.where(turn == passes_of[own], np.minimum(block, last_of[own] - 1), block)
+        block = np.where(turn == passes_of[own],
+                         np.minimum(last_before.to_numpy()[row] // block_words, last_of[own] - 1), block)
         found = tree.shard(own, turn * blocks_of[own] + block)
         return pd.Series(np.split(found, np.cumsum(copies)[:-1]), dtype=object)
 
     return own.select(doc, "size", "source_size", "target",
-                      shards("number", F.col("before").cast("long"), "copies").alias("shards"))
+                      shards("number", F.col("before").cast("long"), "last_before", "copies").alias("shards"))
 
 
 def mix(docs: DataFrame, text: str = "text", source: str = "source", doc: str = "doc_id",

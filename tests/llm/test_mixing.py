@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from fleetshift.llm.mixing import SplittingTree, mix, plan_mix, source_targets
+from fleetshift.llm.mixing import SplittingTree, fill_gaps, mix, plan_mix, source_targets
 
 
 def test_targets_follow_weights_up_to_the_cap():
@@ -59,3 +59,28 @@ def test_odd_rows(repeated_docs, no_docs):
     assert plan_mix(repeated_docs).count() == repeated_docs.select("doc_id").distinct().count()
     assert mix(repeated_docs).count() > 0
     assert mix(no_docs).collect() == []
+
+
+def test_a_long_document_does_not_end_the_last_pass(spark):
+    """Made-up texts: whatever the order, the short ones fill what the long one leaves."""
+    docs = spark.createDataFrame([(i, "w " * (6000 if i < 300 and i % 30 == 0 else 10 + i % 7), "ab"[i >= 300]) for i in range(600)],
+                                 "doc_id long, text string, source string")
+    for seed in range(2):
+        rows = plan_mix(docs, weights=(21, 1), seed=seed, block_words=64, shard_words=2000).collect()
+        for own in ([r for r in rows if r["doc_id"] < 300], [r for r in rows if r["doc_id"] >= 300]):
+            assert sum(r["size"] * len(r["shards"]) for r in own) == pytest.approx(own[0]["target"], abs=10)
+            assert max(len(r["shards"]) for r in own) - min(len(r["shards"]) for r in own) <= 1
+
+
+def test_gaps_are_filled_in_order(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i % 2, int(h), j, int(n)) for j, (i, h, n) in enumerate(
+        zip(range(400), rng.integers(-2 ** 63, 2 ** 63 - 1, 400), rng.integers(0, 300, 400)))]
+    taken, left = fill_gaps(spark.createDataFrame(rows, "number int, order long, before long, size long"),
+                            {0: 2000.5, 1: 0.0}, at_once=20)
+    gap, expected = 2000.5, {}
+    for number, _, before, size in sorted(rows, key=lambda r: r[1]):
+        if number == 0 and 0 < size <= gap:
+            expected[before] = gap
+            gap -= size
+    assert {r["before"]: r["gap"] for r in taken.collect()} == expected and left == {0: gap, 1: 0.0}
