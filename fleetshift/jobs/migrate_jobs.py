@@ -170,7 +170,8 @@ def copy_tables(spark: SparkSession, source: str, target: str | None = None) ->
     """Copy every table flagged for migration: hr.staff and all tables in ``export_rows``.
 
     Returns one row per flagged table with its counts and a status: copied,
-    copied with rejects, failed, or no rows.  Failed tables, rejected rows and
+    copied with rejects, failed, or no rows; the first two also say if checks
+    could not be evaluated.  Failed tables, rejected rows and
     checks that could not be evaluated are appended to the log.
     """
     root = target or job_dir(spark, source, "tables_copy")
@@ -189,10 +190,7 @@ def copy_tables(spark: SparkSession, source: str, target: str | None = None) ->
         "server", F.lit("copy rows").alias("operation"), F.col("schema").alias("schema_name"),
         F.col("table_name").alias("object_name"), F.coalesce("error", F.lit("rows rejected")).alias("error_message"),
         F.col("rows_rejected").alias("failed_count")), f"{root}/log")
-    lost = F.col("rows_read") > F.col("rows_written") + F.col("rows_rejected")
-    return (flagged.join(report, E.TABLE, "left")
-            .withColumn("status", F.when(F.col("rows_read").isNull(), F.lit("no rows")).when(lost, F.lit("failed"))
-                        .when(F.col("rows_rejected") > 0, F.lit("copied with rejects")).otherwise(F.lit("copied")))
+    return (flagged.join(report, E.TABLE, "left").withColumn("status", E.copy_status())
             .select(*E.TABLE, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in E.COUNTS], "status"))
 
 
