@@ -96,7 +96,10 @@ def train(docs: DataFrame, folder: str, text: str = "text", parts: int = 64) ->
     words = counts.groupBy("word").agg(F.sum("times").alias("times"))
     total = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     tokens, distinct = int(total[0]), int(total[1])
-    words = stored(words.withColumn("share", discounted(discounts(words)) / max(tokens, 1)), "words", "word")
+    words = words.withColumn("kept", discounted(discounts(words)))
+    # Where no count is discounted, one occurrence more leaves room for unknown words.
+    room = tokens + int((words.agg(F.sum("kept")).first()[0] or 0.0) > tokens - 1e-9)
+    words = stored(words.select("word", "times", (F.col("kept") / room).alias("share")), "words", "word")
     unknown = 1 - (words.agg(F.sum("share")).first()[0] or 0.0)
 
     # Where no count of a context is discounted, one occurrence more leaves room for unseen words.

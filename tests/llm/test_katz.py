@@ -50,3 +50,12 @@ def test_odd_rows(repeated_docs, no_docs):
     model = train(no_docs, folder())
     assert score(repeated_docs, model).where("score <= 0").count() == repeated_docs.count()
     assert score(no_docs, model).collect() == []
+
+
+def test_unknown_words_count_where_all_words_are_frequent(spark):
+    docs = spark.createDataFrame([("one text of copies",)] * 9, "text string")
+    model = train(docs, folder())
+    assert model.unknown == pytest.approx(1 / (9 * 5 + 1))
+    known, unknown = [score(spark.createDataFrame([(t,)], "text string"), model).first()["score"]
+                      for t in ("copies", "copies never seen")]
+    assert unknown < known - 2
