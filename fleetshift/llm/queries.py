@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..workspace import work_root
-from . import (html_text, katz, line_dedup, mixing, neighbours, packing, quality, sharding, simhash,
-               substring_dedup)
+from . import (fill_middle, html_text, katz, lexical_search, line_dedup, mixing, neighbours, packing, quality,
+               sharding, simhash, substring_dedup, toxicity)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -81,3 +81,23 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return katz.score(docs, model).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return lexical_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut and rearranged for infilling, with digests of the result and of the restored text."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return fill_middle.fill_in_middle(docs, texts=False).drop("text", "output")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from three quarters of them and their labels."""
+    docs = read(spark, folder, "documents").select("doc_id", "text").withColumn(
+        "held_out", toxicity.held_out(F.col("doc_id")))
+    labels = read(spark, folder, "labels").where(~toxicity.held_out(F.col("doc_id")))
+    found = toxicity.score(docs, toxicity.train(docs.where(~F.col("held_out")), labels), name="score")
+    return found.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
