@@ -18,6 +18,10 @@ EXPRESSION_REWRITES = (
 )
 
 
+# A partition expression on one column: a bare or backticked name, or a function of a backticked one.
+KEY_FORM = r"(?:([A-Za-z_]+)\(`([^`]*)`\)|`([^`]*)`|([^`()\s%+*/-]+))"
+
+
 def members(column_type: Column) -> Column:
     """Array of the members of an ``enum(...)`` or ``set(...)`` type, quotes undone."""
     raw = F.regexp_extract_all(column_type, F.lit(MEMBER_PATTERN), 1)

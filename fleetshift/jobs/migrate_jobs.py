@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from ..functions.names import user_schema
 from ..operators import catalog as C
+from ..operators.convert import number_missing_ids
 from ..plans import exports as E
 from ..plans import identity as I
 from ..plans import migrate as M
 from ..plans import rules as R
 from ..plans import stage as P
+from ..plans import verify as V
 from ..plans.log import append_log, log_rows
 from ..sources import catalog as S
-from ..sources.rows import read_staff
-from ..sources.schemas import EXPORT_SCHEMA, STAFF_SCHEMA
-from ..workspace import job_dir, read_existing
+from ..sources.rows import as_fields, read_exports, read_staff
+from ..sources.schemas import STAFF_SCHEMA
+from ..workspace import job_dir
 from .common import STAFF
 
 
@@ -166,34 +168,67 @@ def migrate_fleet(spark: SparkSession, source: str, target: str | None = None,
     return spark.read.parquet(f"{root}/report")
 
 
+def exported_rows(spark: SparkSession, source: str, cat: S.Catalog) -> DataFrame:
+    """Rows of every exported table as texts; missing staff ids are numbered in the order of their export."""
+    staff = number_missing_ids(read_staff(spark, source), R.identity_start(cat, *STAFF))
+    staff = staff.withColumn("numbered", ~F.col("had_id") & F.col("id").isNotNull()).drop("had_id")
+    return read_exports(spark, source).withColumn("numbered", F.lit(False)).unionByName(as_fields(staff, cat.columns))
+
+
+def log_copy(report: DataFrame, log: str) -> None:
+    """Append failed tables, rejected rows and notes of a copy to the log."""
+    append_log(report.where((F.col("rows_rejected") > 0) | F.col("error").isNotNull()).select(
+        "server", F.lit("copy rows").alias("operation"), F.col("schema").alias("schema_name"),
+        F.col("table_name").alias("object_name"), F.coalesce("error", F.lit("rows rejected")).alias("error_message"),
+        F.col("rows_rejected").alias("failed_count")), log)
+
+
 def copy_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Copy every table flagged for migration: hr.staff and all tables in ``export_rows``.
+    """Copy every table flagged for migration by the plan, which is stored first and not edited.
 
     Returns one row per flagged table with its counts and a status: copied,
     copied with rejects, failed, or no rows; the first two also say if checks
-    could not be evaluated.  Failed tables, rejected rows and
-    checks that could not be evaluated are appended to the log.
+    could not be evaluated or the table is not partitioned as on its server.
+    Failed tables, rejected rows and such notes are appended to the log.
     """
     root = target or job_dir(spark, source, "tables_copy")
     cat = S.read_catalog(spark, source)
-    flagged = (P.set_migrate(cat).filter(F.col("migrate") & (F.col("kind") == "table"))
-               .select("server", "schema", F.col("object_name").alias("table_name")))
-    staff, _, _ = _copy(spark, source, cat, f"{root}/staff", resume=False)
-    report = staff.select("server", F.lit(STAFF[0]).alias("schema"), F.lit(STAFF[1]).alias("table_name"),
-                          *E.COUNTS, F.lit(None).cast("string").alias("error"))
-    exported = read_existing(spark, f"{source.rstrip('/')}/export_rows.parquet", EXPORT_SCHEMA)
-    if exported is not None:
-        wanted = flagged.withColumnRenamed("schema", "table_schema").distinct()
-        exported = exported.join(wanted, wanted.columns, "left_semi")
-        report = report.unionByName(E.copy_exports(exported, cat, root))
-    append_log(report.where((F.col("rows_rejected") > 0) | F.col("error").isNotNull()).select(
-        "server", F.lit("copy rows").alias("operation"), F.col("schema").alias("schema_name"),
-        F.col("table_name").alias("object_name"), F.coalesce("error", F.lit("rows rejected")).alias("error_message"),
-        F.col("rows_rejected").alias("failed_count")), f"{root}/log")
-    return (flagged.join(report, E.TABLE, "left").withColumn("status", E.copy_status())
+    P.write_plan(cat, f"{root}/plan")
+    report = E.copy_planned(exported_rows(spark, source, cat), f"{root}/plan", root)
+    log_copy(report, f"{root}/log")
+    return (C.tables(cat).distinct().join(report, E.TABLE, "left").withColumn("status", E.copy_status())
             .select(*E.TABLE, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in E.COUNTS], "status"))
 
 
+def copy_edited_plan(spark: SparkSession, source: str, target: str | None = None, edit=P.customary_edits) -> DataFrame:
+    """Store the plan, edit it, and copy all tables as the edited plan says.
+
+    ``edit`` takes the session and the plan's folder and changes the stored tables, by
+    default as ``customary_edits``.  Returns one row for each partition that received rows,
+    with the written columns.
+    """
+    root = target or job_dir(spark, source, "edited_copy")
+    cat = S.read_catalog(spark, source)
+    P.write_plan(cat, f"{root}/plan")
+    edit(spark, f"{root}/plan")
+    log_copy(E.copy_planned(exported_rows(spark, source, cat), f"{root}/plan", root), f"{root}/log")
+    return E.written_partitions(spark, root)
+
+
+def verify_copy(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Compare the tables that ``copy_tables`` wrote with the exports, as the target stands now.
+
+    Returns one row per table.  If nothing was copied there yet, the copy runs first.
+    """
+    root = target or job_dir(spark, source, "tables_copy")
+    if E.read_index(spark, root).limit(1).count() == 0:
+        copy_tables(spark, source, root)
+    cat = S.read_catalog(spark, source)
+    found = V.verify_copy(exported_rows(spark, source, cat), f"{root}/plan", root)
+    return C.tables(cat).distinct().join(found, E.TABLE, "left").select(
+        *E.TABLE, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in V.RESULT])
+
+
 def copy_staff_stream(spark: SparkSession, source: str, target: str | None = None,
                       export_path: str | None = None, max_files_per_trigger: int | None = None
                       ) -> DataFrame:

@@ -9,6 +9,9 @@ so one narrow pass over the rows routes every server by its own scheme.
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,7 +79,29 @@ def _value_of(spec: TableSpec, name: Column, fn: Column, for_hash: Column) -> Co
     return expr if expr is not None else F.lit(None).cast("bigint")
 
 
-def route(df: DataFrame, scheme: Column, spec: TableSpec) -> DataFrame:
+def key_value(df: DataFrame, expression: str, spec: TableSpec, for_hash: bool) -> Column | None:
+    """Value of a partition expression on typed rows, or None if Spark can't evaluate it.
+
+    Expressions on a date that the target translates follow that translation;
+    all others are taken as Spark SQL.
+    """
+    from ..functions.text import KEY_FORM
+    found = re.fullmatch(KEY_FORM, expression.strip())
+    name = found and (found[2] or found[3] or found[4])
+    column = next((c for c in spec.columns if name and c.name.lower() == name.lower()), None)
+    fn = (found[1] or "column").lower() if found else None
+    if column and fn in ("column", "unix_timestamp", "year", "to_days") and column.spark_type in ("date", "timestamp_ntz"):
+        return date_key(F.lit(fn), F.col(f"`{column.name}`").cast("date"), F.lit(for_hash))
+    try:
+        value = (F.col(f"`{column.name}`") if column and fn == "column" else F.expr(expression)).try_cast("bigint")
+        df.select(value.alias("_key")).schema
+        return value
+    except AnalysisException:
+        return None
+
+
+def route(df: DataFrame, scheme: Column, spec: TableSpec, key: Column | None = None,
+          sub_key: Column | None = None) -> DataFrame:
     """Add ``partition_name``, ``subpartition_name`` and ``route_rejected``.
 
     LIST takes the partition whose values hold the key, RANGE the one with
@@ -85,7 +110,8 @@ def route(df: DataFrame, scheme: Column, spec: TableSpec) -> DataFrame:
     remainder abs(key mod n), truncating toward zero, with NULL as 0.
     HASH subpartitions of the chosen partition are picked the same way.
     A NULL scheme, or a method the target cannot take, leaves the row
-    unpartitioned and accepted.
+    unpartitioned and accepted.  ``key`` and ``sub_key`` are the row's values of the
+    partition expressions; by default they come from the scheme's column and function.
     """
     s = F.col("_scheme_r")
     method = s["method"]
@@ -110,10 +136,10 @@ def route(df: DataFrame, scheme: Column, spec: TableSpec) -> DataFrame:
     sub_index = F.abs(F.coalesce(sk, F.lit(0)) % F.greatest(F.size(subs), F.lit(1)).cast("bigint")) + 1
     sub_name = F.when(F.size(subs) > 0, F.try_element_at(subs, sub_index.cast("int")))
     return (df.withColumn("_scheme_r", scheme)
-            .withColumn("_key_r", _value_of(spec, F.col("_scheme_r")["col"], F.col("_scheme_r")["fn"],
-                                            F.col("_scheme_r")["method"] == "HASH"))
-            .withColumn("_subkey_r", _value_of(spec, F.col("_scheme_r")["sub_col"],
-                                               F.col("_scheme_r")["sub_fn"], F.lit(True)))
+            .withColumn("_key_r", key if key is not None else _value_of(
+                spec, F.col("_scheme_r")["col"], F.col("_scheme_r")["fn"], F.col("_scheme_r")["method"] == "HASH"))
+            .withColumn("_subkey_r", sub_key if sub_key is not None else _value_of(
+                spec, F.col("_scheme_r")["sub_col"], F.col("_scheme_r")["sub_fn"], F.lit(True)))
             .withColumn("_chosen", chosen)
             .withColumn("partition_name", F.col("_chosen")["name"])
             .withColumn("subpartition_name", F.when(F.col("_chosen").isNotNull(), sub_name))

@@ -133,6 +133,11 @@ def _bound(desc):
         .otherwise(F.trim(desc).try_cast("bigint"))
 
 
+def unknown_bound(desc):
+    """Whether a RANGE bound or LIST value is neither a number nor a date, NULL nor open."""
+    return desc.isNotNull() & ~F.upper(F.trim(desc)).isin("MINVALUE", "MAXVALUE", "NULL") & _bound(desc).isNull()
+
+
 def partition_scheme(parts: DataFrame, subs: DataFrame | None) -> DataFrame:
     """One row per (server, schema, table_name) with its whole partition scheme.
 
@@ -143,10 +148,10 @@ def partition_scheme(parts: DataFrame, subs: DataFrame | None) -> DataFrame:
     """
     p = parts.select(
         "server", "schema", "table_name", "partition_name", "type", "key", "is_default",
-        F.when(F.col("type") == "RANGE", _bound(F.col("values")[0])).alias("lo"),
-        F.when(F.col("type") == "RANGE", _bound(F.col("values")[1])).alias("hi"),
+        F.when(F.col("type") == "RANGE", _bound(F.get("values", F.lit(0)))).alias("lo"),
+        F.when(F.col("type") == "RANGE", _bound(F.get("values", F.lit(1)))).alias("hi"),
         F.when(F.col("type") == "LIST", F.transform("values", _bound)).alias("vals"),
-        F.when(F.col("type") == "HASH", F.col("values")[0].try_cast("int"))
+        F.when(F.col("type") == "HASH", F.get("values", F.lit(0)).try_cast("int"))
         .when(F.col("type") == "RANGE", F.lit(0)).alias("ord"))
     if subs is not None:
         s = (subs.groupBy("server", "schema", "table_name", "partition_name")

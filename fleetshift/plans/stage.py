@@ -7,8 +7,9 @@ partitioned by server; a new plan of a server replaces the previous one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.names import user_schema
@@ -120,6 +121,18 @@ STAFF_RANGE_SCHEME = (
 )
 
 
+def range_partitions(servers: DataFrame, schema: str = "hr", table: str = "staff", key: str = "hired",
+                     scheme=STAFF_RANGE_SCHEME) -> DataFrame:
+    """Plan rows that give ``schema.table`` the RANGE scheme on each of ``servers``."""
+    rows = F.array(*[F.struct(F.lit(n).alias("partition_name"),
+                              F.array(*[F.lit(v) for v in vals]).cast("array<string>").alias("values"),
+                              F.lit(d).alias("is_default")) for n, vals, d in scheme])
+    return (servers.select("server", F.explode(rows).alias("p"))
+            .select("server", F.lit(schema).alias("schema"), F.lit(table).alias("table_name"),
+                    "p.partition_name", F.lit("RANGE").alias("type"), F.lit(key).alias("key"),
+                    "p.is_default", "p.values", F.lit(True).alias("migrate")))
+
+
 def add_partitions(cat: Catalog, schema: str = "hr", table: str = "staff", key: str = "hired",
                    scheme=STAFF_RANGE_SCHEME) -> DataFrame:
     """Give ``schema.table`` a RANGE scheme on every server where it is unpartitioned.
@@ -134,13 +147,7 @@ def add_partitions(cat: Catalog, schema: str = "hr", table: str = "staff", key:
                                  & (F.col("table_type") == "BASE TABLE"))
                .select("server").distinct()
                .join(named, "server", "left_anti"))
-    rows = F.array(*[F.struct(F.lit(n).alias("partition_name"),
-                              F.array(*[F.lit(v) for v in vals]).cast("array<string>").alias("values"),
-                              F.lit(d).alias("is_default")) for n, vals, d in scheme])
-    added = (servers.select("server", F.explode(rows).alias("p"))
-             .select("server", F.lit(schema).alias("schema"), F.lit(table).alias("table_name"),
-                     "p.partition_name", F.lit("RANGE").alias("type"), F.lit(key).alias("key"),
-                     "p.is_default", "p.values"))
+    added = range_partitions(servers, schema, table, key, scheme).drop("migrate")
     existing = C.partitions(cat).filter((F.col("schema") == schema) & (F.col("table_name") == table))
     return added.unionByName(existing.select(*added.columns))
 
@@ -156,14 +163,44 @@ def plan_columns(cat: Catalog, geometry_type: str | None = None) -> DataFrame:
         F.col("column_default").alias("default_value"), F.lit(True).alias("migrate"))
 
 
+def stored_columns(cat: Catalog) -> DataFrame:
+    """The plan's columns with their place in an exported row, from 0, and the row's number of fields.
+
+    ``numbered`` marks auto-increment columns, whose missing values are filled.
+    """
+    places = _user_columns(cat).select(
+        *PLAN_KEY, F.coalesce(F.lower("extra").contains("auto_increment"), F.lit(False)).alias("numbered"),
+        (F.row_number().over(Window.partitionBy(*PLAN_KEY[:3]).orderBy("ordinal_position", "column_name")) - 1)
+        .alias("field"),
+        F.count(F.lit(1)).over(Window.partitionBy(*PLAN_KEY[:3])).cast("int").alias("fields"))
+    return plan_columns(cat).join(places, PLAN_KEY)
+
+
+def source_checks(cat: Catalog) -> DataFrame:
+    """Declared check constraints with the clause as the source states it."""
+    k = cat.constraints.filter(user_schema("constraint_schema") & (F.col("constraint_type") == "CHECK")
+                               & F.col("check_clause").isNotNull())
+    return k.select("server", F.col("constraint_schema").alias("schema"), "table_name", "constraint_name",
+                    F.col("check_clause").alias("clause")).distinct()
+
+
 def plan_tables(cat: Catalog) -> dict[str, DataFrame]:
     """Every table of the plan, each with a migrate flag."""
     flag = F.lit(True).alias("migrate")
-    parts = C.partitions(cat).withColumn("translated_key", translate_expression(F.col("key")))
-    subs = C.subpartitions(cat).withColumn("translated_key", translate_expression(F.col("key")))
+    table = PLAN_KEY[:3]
+    raw = (cat.partitions.withColumnRenamed("table_schema", "schema").where(F.col("partition_name").isNotNull())
+           .groupBy(*table).agg(F.first("partition_expression", True).alias("expression"),
+                                F.first("subpartition_expression", True).alias("sub_expression")))
+    parts = (C.partitions(cat).withColumn("translated_key", translate_expression(F.col("key")))
+             .join(raw.drop("sub_expression"), table))
+    subs = (C.subpartitions(cat).withColumn("translated_key", translate_expression(F.col("key")))
+            .join(raw.select(*table, F.col("sub_expression").alias("expression")), table))
     return {
-        "objects": set_migrate(cat),
-        "columns": plan_columns(cat),
+        "objects": set_migrate(cat).join(raw.select("server", "schema", F.col("table_name").alias("object_name"),
+                                                    F.lit(True).alias("partitioned")),
+                                         ["server", "schema", "object_name"], "left"),
+        "columns": stored_columns(cat),
+        "source_checks": source_checks(cat).select("*", flag),
         "keys": C.keys(cat).select("*", flag),
         "checks": C.checks(cat).select("*", flag),
         "foreign_keys": C.foreign_keys(cat).select("*", flag),
@@ -191,6 +228,55 @@ def write_plan(cat: Catalog, plan_dir: str) -> dict[str, str]:
     return paths
 
 
+# Columns of the stored plan that a copy reads.
+STORED = {
+    "objects": "server string, schema string, object_name string, kind string, migrate boolean, partitioned boolean",
+    "columns": "server string, schema string, table_name string, column_name string, position int, type_name string, "
+               "column_type string, target_type string, spark_type string, nullable boolean, default_value string, "
+               "migrate boolean, numbered boolean, field int, fields int",
+    "source_checks": "server string, schema string, table_name string, constraint_name string, clause string, "
+                     "migrate boolean",
+    "partitions": "server string, schema string, table_name string, partition_name string, type string, key string, "
+                  "is_default boolean, values array<string>, translated_key string, expression string, migrate boolean",
+    "subpartitions": "server string, schema string, table_name string, partition_name string, "
+                     "subpartition_name string, type string, key string, is_default boolean, values array<string>, "
+                     "translated_key string, expression string, migrate boolean",
+    "sequences": "server string, schema string, sequence_name string, last_value bigint, migrate boolean",
+}
+
+
+def read_plan(spark: SparkSession, plan_dir: str, name: str) -> DataFrame:
+    """One table of a stored plan."""
+    return spark.read.schema(STORED[name]).parquet(f"{plan_dir.rstrip('/')}/{name}")
+
+
+def edit_plan(spark: SparkSession, plan_dir: str, name: str, edit: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace one table of a stored plan by what ``edit`` makes of it; it must keep the columns.
+
+    The edited rows are checkpointed before the old ones are overwritten.
+    """
+    from ..workspace import cut_lineage
+
+    edited = cut_lineage(edit(read_plan(spark, plan_dir, name)))
+    (edited.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("server")
+     .parquet(f"{plan_dir.rstrip('/')}/{name}"))
+
+
+def customary_edits(spark: SparkSession, plan_dir: str) -> None:
+    """Edit a stored plan as a first migration usually needs it.
+
+    Binary columns are left out, defaults are quoted, views are not migrated, and
+    ``hr.staff`` gets ranges of hire dates on servers where it is not partitioned.
+    """
+    edit_plan(spark, plan_dir, "columns", lambda c: exclude_columns(c, F.col("target_type") == "bytea").withColumn(
+        "default_value", quote_default(F.col("default_value"))))
+    edit_plan(spark, plan_dir, "objects", lambda o: set_migrate_flag(o, "view", F.lit(True), False))
+    staff = read_plan(spark, plan_dir, "objects").where(
+        (F.col("kind") == "table") & (F.col("schema") == "hr") & (F.col("object_name") == "staff") & F.col("partitioned").isNull())
+    edit_plan(spark, plan_dir, "partitions", lambda p: p.unionByName(
+        range_partitions(staff.select("server").distinct()), allowMissingColumns=True))
+
+
 def only_schemas(cat: Catalog, chosen: DataFrame) -> Catalog:
     """The catalog restricted to the chosen (server, schema) pairs, by semi-joins."""
     from ..sources.catalog import Catalog as Cat

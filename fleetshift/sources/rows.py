@@ -8,14 +8,42 @@ scan prunes columns and pushes filters down.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .schemas import STAFF_SCHEMA
+from ..workspace import checked_broadcast, read_existing
+from .schemas import EXPORT_SCHEMA, STAFF_SCHEMA
 
 
 def read_staff(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(STAFF_SCHEMA).parquet(f"{root.rstrip('/')}/staff_rows.parquet")
 
 
+def as_fields(staff: DataFrame, columns: DataFrame) -> DataFrame:
+    """Staff rows in the form of all other exports: texts in the column order of their own server.
+
+    ``columns`` are the catalog's columns.  Numbers become plain decimals, binary values
+    hexadecimal; a column that the export lacks is NULL.  A column ``numbered`` is kept.
+    """
+    own = columns.where((F.col("table_schema") == "hr") & (F.col("table_name") == "staff"))
+    order = own.groupBy("server").agg(F.array_sort(F.collect_set(
+        F.struct("ordinal_position", F.lower("column_name").alias("name")))).alias("_order"))
+    text = [F.when(F.col(c).isNotNull(), F.hex(c)) if kind == "binary" else F.col(c).cast("string")
+            for c, kind in staff.dtypes]
+    texts = F.map_from_arrays(F.array(*[F.lit(c.lower()) for c in staff.columns]), F.array(*text))
+    fields = F.transform("_order", lambda c: F.try_element_at(texts, c["name"]))
+    return staff.join(checked_broadcast(order), "server").select(
+        "server", F.lit("hr").alias("schema"), F.lit("staff").alias("table_name"), fields.alias("fields"),
+        *(["numbered"] if "numbered" in staff.columns else []))
+
+
+def read_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Exported rows of all tables but ``hr.staff``; none if the source folder has no such export."""
+    found = read_existing(spark, f"{root.rstrip('/')}/export_rows.parquet", EXPORT_SCHEMA)
+    if found is None:
+        found = spark.createDataFrame([], EXPORT_SCHEMA)
+    return found.withColumnRenamed("table_schema", "schema")
+
+
 def typed_columns(df: DataFrame, columns) -> DataFrame:
     """Select ``columns`` in order, cast, renamed, with per-column options as metadata.
 
@@ -24,8 +52,6 @@ def typed_columns(df: DataFrame, columns) -> DataFrame:
     ``options`` (such as ``{"max_blob_size": "32767"}``), which travel with the
     schema in each field's metadata.  Values that do not fit become NULL.
     """
-    from pyspark.sql import functions as F
-
     lookup = {c.lower(): c for c in df.columns}
     out = []
     for c in columns:
