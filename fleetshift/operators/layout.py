@@ -9,6 +9,7 @@ so one narrow pass over the rows routes every server by its own scheme.
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.errors import AnalysisException
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.keys import date_key, day_number, epoch_seconds
 from ..plans.rules import TableSpec
+from ..workspace import checked_broadcast
 
 
 def partition_keys(cast: DataFrame, column: str = "hired") -> DataFrame:
@@ -188,3 +190,47 @@ def write_partitioned(df: DataFrame, target: str, columns: tuple[str, ...] = (
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
     w.partitionBy(*columns).parquet(target)
+
+
+def cluster_by_two(df: DataFrame, first: Column, second: Column, target: str, files: int = 16) -> None:
+    """Write rows so that a filter on either of two keys skips most files of a server.
+
+    Each server's rows are cut into strips of about equal size by the first key, and each
+    strip into tiles by the second; every tile is one file.  With 16 files, a value of either
+    key lies in about four.  Keys are numbers or dates; rows with equal keys are spread by
+    a row hash, so a frequent value takes several files, and rows without a key go anywhere.
+    """
+    strips = math.ceil(math.sqrt(files))
+    tiles = max(1, files // strips)
+    chance = F.xxhash64(*df.columns) / F.lit(2.0 ** 64) + 0.5
+    keyed = df.withColumns({"_u": chance, "_a": first.cast("double"), "_b": second.cast("double")})
+
+    def cut(rows: DataFrame, within: list[str], key: str, parts: int, name: str) -> DataFrame:
+        if parts == 1:
+            return rows.withColumn(name, F.lit(0))
+        cuts = rows.groupBy(*within).agg(F.percentile_approx(
+            F.col(key) + F.col("_u"), [i / parts for i in range(1, parts)], 100_000).alias("_cuts"))
+        place = F.size(F.filter("_cuts", lambda c: c < F.col(key) + F.col("_u")))
+        return (rows.join(checked_broadcast(cuts), within)
+                .withColumn(name, F.when(F.col(key).isNull(), F.floor(F.col("_u") * parts)).otherwise(place).cast("int")).drop("_cuts"))
+
+    placed = cut(cut(keyed, ["server"], "_a", strips, "_strip"), ["server", "_strip"], "_b", tiles, "_tile")
+    (placed.drop("_u", "_a", "_b").repartition("server", "_strip", "_tile").write.mode("overwrite")
+     .partitionBy("server", "_strip", "_tile").parquet(target))
+
+
+def files_read(rows: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    """Per server: its files, and how many of them a filter for one value of each key reads on average.
+
+    ``rows`` must be read from files; a file is read if its least and greatest key enclose the value.
+    """
+    named = rows.select("server", F.col("_metadata.file_path").alias("_file"), *[k.alias(n) for n, k in keys.items()])
+    ends = named.groupBy("server", "_file").agg(*[F.struct(F.min(n).alias("lo"), F.max(n).alias("hi")).alias(n) for n in keys])
+    ends = ends.groupBy("server").agg(F.count(F.lit(1)).alias("files"), *[F.collect_list(n).alias(f"_{n}") for n in keys])
+    out = ends.select("server", "files")
+    for n in keys:
+        values = named.where(F.col(n).isNotNull()).select("server", n).distinct().join(
+            checked_broadcast(ends.select("server", f"_{n}")), "server")
+        hit = F.size(F.filter(f"_{n}", lambda e: F.col(n).between(e["lo"], e["hi"])))
+        out = out.join(values.groupBy("server").agg(F.avg(hit).alias(f"files_by_{n}")), "server", "left")
+    return out
