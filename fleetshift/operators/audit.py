@@ -89,6 +89,30 @@ def dropped_routines(cat: Catalog) -> DataFrame:
                     F.octet_length("routine_definition").cast("bigint").alias("definition_bytes")))
 
 
+def reference_edges(cat: Catalog) -> tuple[DataFrame, DataFrame]:
+    """All base tables, and which of them (``r_schema``, ``r_table``) another one references."""
+    nodes = C.tables(cat).select("server", "schema", "table_name").distinct()
+    fk = C.foreign_keys(cat)
+    edges = (fk.select("server", "schema", "table_name",
+                       F.col("remote_schema").alias("r_schema"),
+                       F.col("remote_table").alias("r_table")).distinct()
+             .filter(~((F.col("schema") == F.col("r_schema"))
+                       & (F.col("table_name") == F.col("r_table"))))
+             .join(nodes, ["server", "schema", "table_name"], "left_semi")
+             .join(nodes.select("server", F.col("schema").alias("r_schema"),
+                                F.col("table_name").alias("r_table")),
+                   ["server", "r_schema", "r_table"], "left_semi"))
+    return nodes, edges
+
+
+def table_bytes(cat: Catalog) -> DataFrame:
+    """Data size of every base table; unknown and negative sizes count as 0."""
+    return C.tables(cat).join(
+        cat.tables.select("server", F.col("table_schema").alias("schema"), "table_name", "data_length"),
+        ["server", "schema", "table_name"]).groupBy("server", "schema", "table_name").agg(
+        F.greatest(F.coalesce(F.max("data_length"), F.lit(0)), F.lit(0)).cast("bigint").alias("bytes"))
+
+
 def fk_load_order(cat: Catalog) -> DataFrame:
     """Load level of every table by its foreign keys; NULL on or behind a cycle.
 
@@ -101,17 +125,7 @@ def fk_load_order(cat: Catalog) -> DataFrame:
     unresolved at the fixpoint lie on a cycle or depend on one.  The level
     table is checkpointed every round so the plan stays short.
     """
-    nodes = C.tables(cat).select("server", "schema", "table_name").distinct()
-    fk = C.foreign_keys(cat)
-    edges = (fk.select("server", "schema", "table_name",
-                       F.col("remote_schema").alias("r_schema"),
-                       F.col("remote_table").alias("r_table")).distinct()
-             .filter(~((F.col("schema") == F.col("r_schema"))
-                       & (F.col("table_name") == F.col("r_table"))))
-             .join(nodes, ["server", "schema", "table_name"], "left_semi")
-             .join(nodes.select("server", F.col("schema").alias("r_schema"),
-                                F.col("table_name").alias("r_table")),
-                   ["server", "r_schema", "r_table"], "left_semi"))
+    nodes, edges = reference_edges(cat)
     edges = cut_lineage(edges)
     out_degree = edges.groupBy("server", "schema", "table_name").agg(F.count(F.lit(1)).alias("deg"))
     levels = cut_lineage(nodes.join(out_degree, ["server", "schema", "table_name"], "left_anti")
@@ -145,10 +159,7 @@ def load_waves(cat: Catalog, wave_bytes: int = BYTES_PER_HOUR) -> DataFrame:
     into waves of about ``wave_bytes``, by default an hour of copying.  Tables
     without a level, in or behind a reference cycle, come last.
     """
-    sizes = C.tables(cat).join(
-        cat.tables.select("server", F.col("table_schema").alias("schema"), "table_name", "data_length"),
-        ["server", "schema", "table_name"]).groupBy("server", "schema", "table_name").agg(
-        F.greatest(F.coalesce(F.max("data_length"), F.lit(0)), F.lit(0)).cast("bigint").alias("bytes"))
+    sizes = table_bytes(cat)
     before = (Window.partitionBy("server", "level").orderBy(F.desc("bytes"), "schema", "table_name")
               .rowsBetween(Window.unboundedPreceding, -1))
     total = F.coalesce(F.sum("bytes").over(before), F.lit(0))
