@@ -65,12 +65,13 @@ def spark_type(data_type: Column, column_type: Column, precision: Column,
     """
     t = data_type
     unsigned = F.coalesce(column_type.contains("unsigned"), F.lit(False))
-    # Where the catalog lacks precision or scale, take them from the full type
+    # Where the catalog lacks precision or scale, take both from the full type
     # text, and otherwise MySQL's defaults for a bare DECIMAL: (10,0).
+    known = precision.isNotNull() & scale.isNotNull()
     typed_p = F.regexp_extract(column_type, r"^\w+\((\d+)", 1)
     typed_s = F.regexp_extract(column_type, r"^\w+\(\d+,(\d+)\)", 1)
-    p = F.coalesce(precision, F.when(typed_p != "", typed_p.cast("bigint")), F.lit(10))
-    sc = F.coalesce(scale, F.when(typed_s != "", typed_s.cast("bigint")), F.lit(0))
+    p = F.coalesce(F.when(known, precision), F.when(typed_p != "", typed_p.cast("bigint")), F.lit(10))
+    sc = F.coalesce(F.when(known, scale), F.when(typed_s != "", typed_s.cast("bigint")), F.lit(0))
     dec = F.concat(F.lit("decimal("), p.cast("string"), F.lit(","), sc.cast("string"), F.lit(")"))
     return (
         F.when(t.isin("tinyint", "year"), F.lit("smallint"))

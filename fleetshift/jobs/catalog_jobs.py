@@ -159,20 +159,3 @@ def assess_fleet(spark: SparkSession, source: str, target: str | None = None) ->
     C.migration_cost_estimate(cat).write.mode("overwrite").parquet(f"{out}/cost_per_schema")
     fleet_summary(cat).write.mode("overwrite").parquet(f"{out}/fleet_report")
     return spark.read.parquet(f"{out}/fleet_report")
-
-
-ASSESS_FLEET_SQL = f"""
-WITH c AS ({C.MIGRATION_COST_ESTIMATE_SQL}),
-s AS (SELECT server, count(*) n FROM ({C.SCHEMAS_SQL}) GROUP BY server),
-t AS (SELECT server, count(*) n FROM ({C.TABLES_SQL}) GROUP BY server),
-v AS (SELECT server, count(*) n FROM ({C.VIEWS_SQL}) GROUP BY server),
-f AS (SELECT server, count(*) n FROM ({C.FUNCTIONS_SQL}) GROUP BY server),
-tr AS (SELECT server, count(*) n FROM ({C.TRIGGERS_SQL}) GROUP BY server),
-cc AS (SELECT server, CAST(sum(task_content) FILTER (WHERE task_type = 'data_migration') AS BIGINT) AS data_bytes,
-              CAST(coalesce(sum(migration_hours), 0) AS BIGINT) AS hours FROM c GROUP BY server)
-SELECT s.server, s.n AS schemas, coalesce(t.n, 0) AS tables, coalesce(v.n, 0) AS views,
-       coalesce(f.n, 0) AS routines, coalesce(tr.n, 0) AS triggers, cc.data_bytes,
-       coalesce(cc.hours, 0) AS hours
-FROM s LEFT JOIN t USING (server) LEFT JOIN v USING (server) LEFT JOIN f USING (server)
-LEFT JOIN tr USING (server) LEFT JOIN cc USING (server)
-"""

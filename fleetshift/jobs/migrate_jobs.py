@@ -72,6 +72,11 @@ def migrate_identity(spark: SparkSession, source: str, log_dir: str | None = Non
     return ident.select("server", "schema", "table_name", "column_name", "start", "status")
 
 
+def count_failed_identities(spark: SparkSession, source: str, log_dir: str | None = None) -> int:
+    """Attach identities, log failures, and return how many columns failed."""
+    return migrate_identity(spark, source, log_dir).where(F.col("status") == "failed").count()
+
+
 def partition_log(cat: S.Catalog) -> DataFrame:
     """One log row per partitioned base table whose method the target cannot take."""
     p = (cat.partitions.filter(user_schema("table_schema") & F.col("partition_name").isNotNull()

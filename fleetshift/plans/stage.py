@@ -349,10 +349,7 @@ SELECT server, table_schema AS schema, table_name, column_name, data_type, colum
     WHEN data_type = 'mediumint' THEN 'int'
     WHEN data_type = 'int' THEN CASE WHEN contains(column_type, 'unsigned') THEN 'bigint' ELSE 'int' END
     WHEN data_type = 'bigint' THEN CASE WHEN contains(column_type, 'unsigned') THEN 'decimal(20,0)' ELSE 'bigint' END
-    WHEN data_type IN ('decimal', 'dec') THEN CASE
-         WHEN coalesce(numeric_precision, TRY_CAST(nullif(regexp_extract(column_type, '^\\w+\\((\\d+)', 1), '') AS BIGINT), 10) > 38 THEN 'string'
-         ELSE 'decimal(' || coalesce(numeric_precision, TRY_CAST(nullif(regexp_extract(column_type, '^\\w+\\((\\d+)', 1), '') AS BIGINT), 10)
-              || ',' || coalesce(numeric_scale, TRY_CAST(nullif(regexp_extract(column_type, '^\\w+\\(\\d+,(\\d+)\\)', 1), '') AS BIGINT), 0) || ')' END
+    WHEN data_type IN ('decimal', 'dec') THEN CASE WHEN p > 38 THEN 'string' ELSE 'decimal(' || p || ',' || s || ')' END
     WHEN data_type IN ('float', 'double') THEN 'double'
     WHEN data_type = 'real' THEN 'float'
     WHEN data_type = 'date' THEN 'date'
@@ -361,7 +358,11 @@ SELECT server, table_schema AS schema, table_name, column_name, data_type, colum
     WHEN data_type IN ('binary', 'varbinary', 'tinyblob', 'blob', 'mediumblob', 'longblob') THEN 'binary'
     WHEN data_type IN ('boolean', 'bool') THEN 'boolean'
     ELSE 'string' END AS spark_type
-FROM src_columns WHERE table_schema NOT IN {C.SYSTEM_SCHEMAS_SQL}
+FROM (SELECT *, CASE WHEN known THEN numeric_precision ELSE coalesce(TRY_CAST(typed[1] AS BIGINT), 10) END AS p,
+             CASE WHEN known THEN numeric_scale ELSE coalesce(TRY_CAST(typed[2] AS BIGINT), 0) END AS s
+      FROM (SELECT *, numeric_precision IS NOT NULL AND numeric_scale IS NOT NULL AS known,
+                   string_split(regexp_extract(column_type, '\\((\\d+(,\\d+)?)\\)', 1), ',') AS typed FROM src_columns))
+WHERE table_schema NOT IN {C.SYSTEM_SCHEMAS_SQL}
 """
 
 TRANSLATE_EXPRESSIONS_SQL = f"""

@@ -44,13 +44,14 @@ def read_exports(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumnRenamed("table_schema", "schema")
 
 
-def typed_columns(df: DataFrame, columns) -> DataFrame:
+def typed_columns(df: DataFrame, columns, keep: tuple[str, ...] = ()) -> DataFrame:
     """Select ``columns`` in order, cast, renamed, with per-column options as metadata.
 
     ``columns`` lists dicts with ``source`` (matched without regard to case),
     ``name`` (the target name), ``spark_type``, ``nullable`` and optional
     ``options`` (such as ``{"max_blob_size": "32767"}``), which travel with the
     schema in each field's metadata.  Values that do not fit become NULL.
+    Columns named in ``keep`` come first, unchanged.
     """
     lookup = {c.lower(): c for c in df.columns}
     out = []
@@ -60,7 +61,7 @@ def typed_columns(df: DataFrame, columns) -> DataFrame:
         meta = {"source_name": c["source"], "nullable": bool(c.get("nullable", True)),
                 **{k: str(v) for k, v in (c.get("options") or {}).items()}}
         out.append(value.alias(c["name"], metadata=meta))
-    return df.select(*out)
+    return df.select(*keep, *out)
 
 
 def jdbc_read_options(url: str, table: str, partition_column: str, lower: int, upper: int,

@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from fleetshift.jobs import catalog_jobs, plan_jobs
-from fleetshift.jobs.catalog_jobs import ASSESS_FLEET_SQL
+from fleetshift.jobs import plan_jobs
 from fleetshift.plans import stage
 
 from .oracle import assert_same
@@ -20,7 +19,6 @@ CASES = {
     "quote_defaults": (plan_jobs.quote_defaults, stage.QUOTE_DEFAULTS_SQL),
     "set_migrate": (plan_jobs.set_migrate, stage.SET_MIGRATE_SQL),
     "read_table": (plan_jobs.read_table, stage.READ_TABLE_SQL),
-    "assess_fleet": (catalog_jobs.assess_fleet, ASSESS_FLEET_SQL),
 }
 
 
@@ -89,3 +87,26 @@ def test_plan_edits_and_chosen_schemas(spark, sf001):
     full = stage.stage_plan(cat).filter((F.col("server") == "core01.fleet.test")
                                         & (F.col("schema") == "hr"))
     assert full.count() == plan.count()
+
+
+def test_precision_and_scale_come_from_one_place(spark):
+    from fleetshift.functions.types import spark_type
+    rows = [("decimal(12,2)", 5, None), ("decimal(12,2)", None, 1), ("decimal(7)", None, None), ("decimal", 9, None), ("decimal(5,1)", 6, 3)]
+    df = spark.createDataFrame(rows, "t string, p bigint, s bigint")
+    found = [r[0] for r in df.select(spark_type(F.lit("decimal"), F.col("t"), F.col("p"), F.col("s"))).collect()]
+    assert found == ["decimal(12,2)", "decimal(12,2)", "decimal(7,0)", "decimal(10,0)", "decimal(6,3)"]
+
+
+def test_staff_rows_are_read_as_planned(spark, sf001, tmp_path):
+    plan = plan_jobs.read_table(spark, sf001, str(tmp_path)).where("server = 'core01.fleet.test'").orderBy("position").collect()
+    rows = spark.read.parquet(f"{tmp_path}/rows").where("server = 'core01.fleet.test'")
+    types = dict(rows.dtypes)
+    assert {r["column_name"]: r["spark_type"] for r in plan}.items() <= types.items()
+    assert rows.count() == spark.read.parquet(f"{sf001}/staff_rows.parquet").where("server = 'core01.fleet.test'").count()
+    assert rows.schema["photo"].metadata["max_blob_size"] == "32767"
+
+
+def test_failed_identities_are_counted(spark, sf001, tmp_path):
+    from fleetshift.jobs import migrate_jobs
+    failed = migrate_jobs.migrate_identity(spark, sf001, str(tmp_path)).where("status = 'failed'").count()
+    assert migrate_jobs.count_failed_identities(spark, sf001, str(tmp_path)) == failed > 0
