@@ -1,9 +1,12 @@
 """Removal of word passages that occur earlier in the corpus.
 
-Every window of a fixed number of words gets a Rabin-Karp hash.  Each hash
-range is gathered from all documents in one group, where every window but the
+Every window of a fixed number of words gets a Rabin-Karp hash.  Equal windows are
+gathered from all documents in one group, where every window but the
 first with its hash is marked.  Marked windows of a document merge into the
 longest possible intervals, and their words are cut.
+
+The group of a window follows from the least hash among its short runs of words.
+Neighbouring windows mostly share it, so they travel as one stretch with a single place.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 BASE = np.uint64(0x9E3779B97F4A7C15)
 NO_ID = np.iinfo(np.int64).min
 BUCKET_WINDOWS = 1 << 20
+RUN = 5             # words of the short runs that decide a window's group
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
@@ -30,6 +34,33 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return total ^ total >> np.uint64(31)
 
 
+def least_runs(words: np.ndarray, width: int) -> np.ndarray:
+    """The least hash among the runs of ``RUN`` words in every window of ``width`` words."""
+    if len(words) < width:
+        return np.zeros(0, dtype=np.uint64)
+    least, run = window_hashes(words, min(RUN, width)), 1
+    wanted = width - min(RUN, width) + 1
+    while run < wanted:                     # the minimum over twice as many runs, or as many as are wanted
+        step = min(run, wanted - run)
+        least, run = np.minimum(least[:len(least) - step], least[step:]), run + step
+    return least
+
+
+def stretches(docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, first start and length of each stretch of consecutive windows."""
+    new = np.r_[True, (docs[1:] != docs[:-1]) | (starts[1:] != starts[:-1] + 1)][:len(docs)]
+    at = np.flatnonzero(new)
+    return docs[at], starts[at], np.diff(np.r_[at, len(docs)])
+
+
+def windows_of(docs: bytes, starts: bytes, lengths: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Document and start of every window of packed stretches."""
+    lengths = from_planes(lengths).astype(np.int64)
+    before = np.repeat(np.cumsum(lengths) - lengths, lengths)
+    inside = np.arange(lengths.sum()) - before
+    return np.repeat(np.frombuffer(docs, np.int64), lengths), (np.repeat(from_planes(starts), lengths) + inside).astype(np.uint32)
+
+
 def planes(numbers: np.ndarray) -> bytes:
     """32-bit numbers byte by byte: first all lowest bytes, and so on, which compresses well."""
     return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
@@ -49,7 +80,7 @@ def repeats(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[n
 
 
 def windows_by_hash(docs: DataFrame, width: int, buckets: int) -> DataFrame:
-    """Window hashes with their places, packed by hash range.
+    """Window hashes with their places as stretches, packed by group.
 
     Where a window occurs several times in one stretch of documents, only the
     first goes on to meet the other stretches.  The rest are known to repeat
@@ -62,40 +93,45 @@ def windows_by_hash(docs: DataFrame, width: int, buckets: int) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 ids, texts = batch.slice(at, 1000).columns
-                hashes, docs, starts = [], [], []
+                hashes, docs, starts, groups = [], [], [], []
                 for i, data in zip(ids.to_pylist(), texts.cast(pa.large_binary())):
                     words = (data.as_py() or b"").split()
-                    own = window_hashes(np.array([xxhash.xxh3_64_intdigest(w) for w in words],
-                                                 dtype=np.uint64), width)
+                    numbers = np.array([xxhash.xxh3_64_intdigest(w) for w in words], dtype=np.uint64)
+                    own = window_hashes(numbers, width)
                     hashes.append(own)
+                    groups.append(least_runs(numbers, width) * BASE)
                     docs.append(np.full(len(own), NO_ID if i is None else i, dtype=np.int64))
                     starts.append(np.arange(len(own)))
-                hashes, docs, starts = map(np.concatenate, (hashes, docs, starts))
+                hashes, docs, starts, groups = map(np.concatenate, (hashes, docs, starts, groups))
                 first, later = repeats(hashes, docs, starts)
                 bucket = np.zeros(len(first), dtype=np.int64)
                 if shift is not None:
-                    bucket = (hashes[first] >> shift).astype(np.int64)
+                    bucket = (groups[first] >> shift).astype(np.int64)
                 first = first[np.lexsort((starts[first], docs[first], bucket))]
                 bucket.sort()
                 edges = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True][:len(bucket) + 1])
                 rows = [(int(bucket[a]), False, first[a:b]) for a, b in zip(edges[:-1], edges[1:])]
-                rows += [(int(bucket[i * len(bucket) // 8]), True, part)
-                         for i, part in enumerate(np.array_split(later, 8)) if len(part)]
+                # known repeats meet nobody, so they are spread over all groups by their own hashes
+                later = later[np.lexsort((starts[later], docs[later]))]
+                rows += [(int(hashes[part[0]] >> shift) if shift is not None else 0, True, part)
+                         for part in np.array_split(later, 8) if len(part)]
+                places = [stretches(docs[r[2]], starts[r[2]]) for r in rows]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.bool_()),
                     pa.array([b"" if r[1] else hashes[r[2]].tobytes() for r in rows], pa.binary()),
-                    pa.array([docs[r[2]].tobytes() for r in rows], pa.binary()),
-                    pa.array([planes(starts[r[2]]) for r in rows], pa.binary())],
-                    ["bucket", "known", "hashes", "docs", "starts"])
+                    pa.array([p[0].tobytes() for p in places], pa.binary()),
+                    pa.array([planes(p[1]) for p in places], pa.binary()),
+                    pa.array([planes(p[2]) for p in places], pa.binary())],
+                    ["bucket", "known", "hashes", "docs", "starts", "lengths"])
 
-    return docs.mapInArrow(packed, "bucket long, known boolean, hashes binary, docs binary, starts binary")
+    return docs.mapInArrow(packed, "bucket long, known boolean, hashes binary, docs binary, starts binary, lengths binary")
 
 
 def later_windows(table: pa.Table) -> pa.Table:
-    """Starts of the repeated windows of one hash range, listed by document."""
+    """Starts of the repeated windows of one group, listed by document."""
     known = table.column("known").to_numpy()
-    docs = [np.frombuffer(x, np.int64) for x in table.column("docs").to_pylist()]
-    starts = [from_planes(x) for x in table.column("starts").to_pylist()]
+    packed = [table.column(c).to_pylist() for c in ("docs", "starts", "lengths")]
+    docs, starts = zip(*[windows_of(*p) for p in zip(*packed)])
     join = lambda parts, yes, t: np.concatenate(
         [np.array([], dtype=t), *(p for p, k in zip(parts, known) if k == yes)])
     hashes = np.frombuffer(b"".join(table.column("hashes").to_pylist()), np.uint64)
