@@ -25,8 +25,8 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, Str
 from ..workspace import cut_lineage
 
 PARTS = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|svg|iframe|textarea|title)\b"
-                   r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|$)"
-                   r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)",
+                   r"(?:[^<>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|$)"
+                   r"|<(/?)([a-z][a-z0-9-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)",
                    re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?until)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
@@ -46,6 +46,8 @@ FRAME_NAMES = set(
 # First words of names that say what an element has, or which page builder made it, not what it is.
 MODIFIERS = {"has", "no", "with", "without", "elementor"}
 STORY = {"article", "main"}
+# Elements that are text themselves: their ids are often made from what they say.
+TEXTS = set("h1 h2 h3 h4 h5 h6 p pre blockquote figcaption caption table tr td th dl dt dd".split())
 Block = tuple[tuple[str, ...], str, int]
 
 
@@ -102,7 +104,10 @@ def blocks(page: str) -> Iterator[Block]:
 
 @lru_cache(maxsize=1 << 16)
 def kind(element: str) -> str:
-    """What an element of a path is by its name and names: "frame", "header", "story" or nothing."""
+    """What an element of a path is by its name and names: "frame", "header", "story" or nothing.
+
+    Names don't count on text elements, nor if they have four words or more, as made from a heading.
+    """
     element = element.rpartition(":")[0]
     name, *names = element.removesuffix("!hidden").split(".")
     words = [re.split(r"[-_]+", n) for n in names]
@@ -110,7 +115,8 @@ def kind(element: str) -> str:
         return "frame"
     if name in STORY:
         return "story"
-    if name not in ("body", "html") and any(w[0] not in MODIFIERS and FRAME_NAMES & {*w} for w in words):
+    if name not in TEXTS | {"body", "html"} and any(
+            len(w) < 4 and w[0] not in MODIFIERS and FRAME_NAMES & {*w} for w in words):
         return "frame"
     return "header" if name == "header" else ""
 
@@ -248,8 +254,22 @@ def main_text(pages: DataFrame, content: str = "html", url: str = "url",
     A NULL or empty page has an empty text; pages without a URL form one host.
     Repeated rows get the same text.
     """
-    pages = pages.drop("text", "_host", "_frame")
+    pages = pages.drop("text", "_host", "_frame", "_part")
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[^/?#]*//(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    frames = host_frames(pages.select(host.alias("_host"), F.col(content).alias("_html")), min_pages, min_share)
-    return (pages.withColumn("_host", host).join(frames, "_host", "left")
+    frames = cut_lineage(host_frames(pages.select(host.alias("_host"), F.col(content).alias("_html")), min_pages, min_share))
+    return (with_frames(pages.withColumn("_host", host), frames)
             .withColumn("text", slot_text(F.col(content), F.col("_frame"))).select(*pages.columns, "text"))
+
+
+def with_frames(pages: DataFrame, frames: DataFrame, most_tokens: int = 4_000_000, parts: int = 16) -> DataFrame:
+    """Pages with the frame of their host.
+
+    Frames of up to ``most_tokens`` tokens in all (8 bytes each) are broadcast, so that pages stay where
+    they are.  Beyond that each host's frame goes to ``parts`` places, among which its pages are dealt.
+    """
+    tokens = frames.agg(F.sum(F.size("_frame") + 16)).first()[0] or 0
+    if tokens <= most_tokens:
+        return pages.join(F.broadcast(frames), "_host", "left")
+    dealt = frames.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    own = F.floor(F.rand(1) * parts).cast("int")
+    return pages.withColumn("_part", own).join(dealt, ["_host", "_part"], "left").drop("_part")

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import time
+
+from fleetshift.llm import html_text
 from fleetshift.llm.html_text import main_text
 
 STORY = """<html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
@@ -61,3 +64,24 @@ def test_copies_of_a_page_are_no_template(spark):
     found = texts(spark, [copy] * 6 + other)
     assert found[:6] == ["Menu 0\n\nOne story.\n\nIn two parts."] * 6
     assert found[6] == "Menu 1\n\nOther 1.\n\nIts end 1."
+
+
+def test_headings_stay_whatever_their_ids(spark):
+    ids = ["share-prices", "ad-revenue", "comments-from-the-minister", "social-history"]
+    page = "<article>" + "".join(f'<h2 id="{i}">{i}</h2><p class="notice">About {i}.</p>' for i in ids)
+    page += '<section id="notice-to-all-our-readers"><p>Last words.</p></section></article>'
+    assert texts(spark, [page]) == ["\n\n".join(x for i in ids for x in (i, f"About {i}.")) + "\n\nLast words."]
+
+
+def test_unclosed_tags_take_no_long_time():
+    start = time.time()
+    assert list(html_text.blocks("<a" * 200_000))
+    assert time.time() - start < 5
+
+
+def test_large_frames_are_dealt_out(spark, monkeypatch):
+    pages = [plain_page(i) for i in range(12)]
+    small = texts(spark, pages)
+    deal = html_text.with_frames
+    monkeypatch.setattr(html_text, "with_frames", lambda p, f: deal(p, f, most_tokens=0, parts=3))
+    assert texts(spark, pages) == small
