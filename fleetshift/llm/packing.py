@@ -88,6 +88,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, length: str = "length",
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
+        WordEncoder.forget()  # this worker may have encoded the pieces, and memory is short where they are sorted
         at = np.searchsorted(starts, length.to_numpy() * width + number.to_numpy(), "right") - 1
         return pd.DataFrame({"sequence_id": plan[at, 3] + number.to_numpy() - plan[at, 1],
                              "offset": plan[at, 4]})
@@ -166,6 +167,11 @@ class WordEncoder:
             cls._made[path] = cls(path, remembered)
         return cls._made[path]
 
+    @classmethod
+    def forget(cls) -> None:
+        """Free the encoders of this worker process; the next task that needs one makes it anew."""
+        cls._made.clear()
+
     def encoded(self, parts: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
         """Each part with its ids.
 
