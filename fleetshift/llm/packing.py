@@ -103,7 +103,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, text: str = "tex
                  remembered: int = 500_000) -> DataFrame:
     """Token ids of every document, with ``end_id`` after them, cut where longer than ``capacity``.
 
-    ``tokenizer`` is the file of a tokenizer that ignores case and treats words and
+    ``tokenizer`` is the file of a byte-level tokenizer that ignores case and treats words and
     their punctuation apart, so that a text's ids are those of its parts; it defaults
     to the 49k-word BPE file in TOKENIZER_DIR.  A worker remembers the ids of up to ``remembered`` words.
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``token_ids``
@@ -132,20 +132,25 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, text: str = "tex
     return docs.select(F.col(doc).cast("long"), text).mapInArrow(cut, PIECES)
 
 
-PUNCTUATION = b".,;:!?#*$%&|<>()"
-SEPARATOR = b"\x01"
+PUNCTUATION = ".,;:!?#*$%&|<>()"
+SEPARATOR = "\x01"
 
 
-def word_parts(word: bytes) -> tuple[bytes, bytes]:
-    """A word in lower case without its closing punctuation, and the punctuation.
+def latin(word: str) -> bool:
+    """Whether a word is made of Latin letters alone; in lower case they are one character each."""
+    return word.isalpha() and (word.isascii() or max(word) < "\u0100")
+
+
+def word_parts(word: str) -> tuple[str, str]:
+    """A word without its closing punctuation, Latin ones in lower case, and the punctuation.
 
     Words that don't end in a letter or digit before it, and those that may
     hold a special token such as <|endoftext|>, stay whole.
     """
     stem = word.rstrip(PUNCTUATION)
-    if b"<|" in word or not (stem[-1:].isalnum() or stem and stem.decode()[-1].isalnum()):
-        return word, b""
-    return stem.lower(), word[len(stem):]
+    if latin(stem):
+        return stem.lower(), word[len(stem):]
+    return (word, "") if "<|" in word or not stem[-1:].isalnum() else (stem, word[len(stem):])
 
 
 class WordEncoder:
@@ -155,10 +160,14 @@ class WordEncoder:
 
     def __init__(self, path: str, remembered: int):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer, self.remembered = Tokenizer.from_file(path), remembered
+        self.model = self.tokenizer.model
+        self.bytes_shown = ByteLevel(add_prefix_space=False, use_regex=False)  # bytes as the model's characters
+        self.space = self.bytes_shown.pre_tokenize_str(" ")[0][0]
         self.known: dict[bytes, bytes] = {}
-        self.parts: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     @classmethod
     def shared(cls, path: str, remembered: int) -> WordEncoder:
@@ -172,26 +181,37 @@ class WordEncoder:
         """Free the encoders of this worker process; the next task that needs one makes it anew."""
         cls._made.clear()
 
-    def encoded(self, parts: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    def encoded(self, parts: list[str]) -> Iterator[tuple[str, bytes]]:
         """Each part with its ids.
 
-        A call for many short strings costs more than their tokens, so they are
-        encoded as one text and cut at a control character, which has an id of
-        its own.  Parts that hold this character are encoded alone.
+        Words of Latin letters alone, most of the new ones, can't be split further, so they go
+        straight to the tokenizer's model.  For the others a call for many short strings costs more
+        than their tokens, so they are encoded as one text and cut at a control character, which
+        has an id of its own.  Parts that hold this character are encoded alone.
         """
         def ids(text: str) -> np.ndarray:
             made = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
             return np.array(made[0].ids, dtype="<u4")
 
+        words = list(filter(latin, parts))
+        if words:
+            shown = self.bytes_shown.pre_tokenize_str(" ".join(words))[0][0].split(self.space)
+            found, ends = [], [0]
+            for tokens in map(self.model.tokenize, shown):
+                found += [t.id for t in tokens]
+                ends.append(4 * len(found))
+            data = np.array(found, dtype="<u4").tobytes()
+            yield from ((p, data[a:b]) for p, a, b in zip(words, ends, ends[1:]))
+            parts = [p for p in parts if not latin(p)]
         plain = [p for p in parts if SEPARATOR not in p]
-        joined, mark = ids((b" " + SEPARATOR + b" ").join(plain).decode()), ids(SEPARATOR.decode())
+        joined, mark = ids(f" {SEPARATOR} ".join(plain)), ids(SEPARATOR)
         if len(mark) == 1:
             ends = [*np.flatnonzero(joined == mark[0]).tolist(), len(joined)]
             starts, data = [0, *(e + 1 for e in ends)], joined.tobytes()
             yield from ((p, data[4 * a:4 * b]) for p, a, b in zip(plain, starts, ends))
         else:
             plain = []
-        yield from ((p, ids(p.decode()).tobytes()) for p in set(parts).difference(plain))
+        yield from ((p, ids(p).tobytes()) for p in set(parts).difference(plain))
 
     def texts(self, texts: list[bytes | None]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit numbers."""
@@ -200,10 +220,11 @@ class WordEncoder:
             self.known.clear()
         if len(self.parts) > self.remembered:
             self.parts.clear()
+        new = list(set().union(*split).difference(self.known))
         # Closing punctuation is a token of its own, so the word before it is looked up without it.
-        new = {word: word_parts(word) for word in set().union(*split).difference(self.known)}
-        parts = list({p for pair in new.values() for p in pair if p not in self.parts})
+        pairs = list(map(word_parts, b" ".join(new).decode().split(" "))) if new else []
+        parts = list({p for pair in pairs for p in pair}.difference(self.parts))
         for at in range(0, len(parts), 1000):
             self.parts.update(self.encoded(parts[at:at + 1000]))
-        self.known.update((word, self.parts[a] + self.parts[b]) for word, (a, b) in new.items())
+        self.known.update((word, self.parts[a] + self.parts[b]) for word, (a, b) in zip(new, pairs))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
