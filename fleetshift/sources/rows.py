@@ -30,7 +30,9 @@ def as_fields(staff: DataFrame, columns: DataFrame) -> DataFrame:
     text = [F.when(F.col(c).isNotNull(), F.hex(c)) if kind == "binary" else F.col(c).cast("string")
             for c, kind in staff.dtypes]
     texts = F.map_from_arrays(F.array(*[F.lit(c.lower()) for c in staff.columns]), F.array(*text))
-    fields = F.transform("_order", lambda c: F.try_element_at(texts, c["name"]))
+    # The map goes through a one-element array, so that it is built once for a row, not for each column.
+    fields = F.get(F.transform(F.array(texts), lambda row: F.transform(
+        "_order", lambda c: F.try_element_at(row, c["name"]))), F.lit(0))
     return staff.join(checked_broadcast(order), "server").select(
         "server", F.lit("hr").alias("schema"), F.lit("staff").alias("table_name"), fields.alias("fields"),
         *(["numbered"] if "numbered" in staff.columns else []))
