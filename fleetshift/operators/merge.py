@@ -1,10 +1,11 @@
 """Merging late changes into a partitioned table, rewriting only the partitions they touch.
 
 A table is a folder of data and a list of its partitions.  Data files are never changed:
-a merge writes the touched partitions anew, beside the old ones, and then a new list that
-names them together with the untouched ones.  The list is one file, so readers see the old
-table or the merged one.  A merge that stops midway leaves the old list in force; running
-it again finishes it.  One writer at a time is assumed.
+a merge writes the touched partitions anew, as a run beside the old ones, and then a new list
+that names the run of each partition.  Small partitions share files, sorted by partition, so
+that the number of files follows the data and not the number of servers and years.  The list
+is one file, so readers see the old table or the merged one.  A merge that stops midway leaves
+the old list in force; running it again finishes it.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from .audit import latest_rows
 PARTITION = ["server", "_year"]
 PLACE = ["_run", *PARTITION]
 LIST_SCHEMA = "_run string, server string, _year int, rows bigint, version int"
-NO_YEAR = 0                     # folder of rows without a year; no real date has year 0
+NO_YEAR = 0                     # partition of rows without a year; no real date has year 0
 
 
 def partition_list(spark: SparkSession, root: str) -> DataFrame:
@@ -35,17 +36,21 @@ def partition_list(spark: SparkSession, root: str) -> DataFrame:
 def read_versioned(spark: SparkSession, root: str, schema: str, places: DataFrame | None = None) -> DataFrame:
     """The table's rows as the newest list has them, or those of some of its partitions.
 
-    The list is joined on the folder names, so that only listed folders are read.
+    Only runs that the list names are read; rows of partitions that a later run wrote anew are left out.
     """
     places = partition_list(spark, root) if places is None else places
-    rows = spark.read.schema(f"{schema}, _run string, _year int").parquet(f"{root}/data")
-    return rows.join(F.broadcast(places.select(*PLACE)), PLACE, "left_semi")
+    runs = [r[0] for r in places.select("_run").distinct().collect()]
+    schema = f"{schema}, _year int, _run string"
+    if not runs:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).option("basePath", f"{root}/data").parquet(*[f"{root}/data/_run={r}" for r in runs])
+    return rows.join(checked_broadcast(places.select(*PLACE)), PLACE, "left_semi")
 
 
 def write_version(rows: DataFrame, root: str, kept: DataFrame | None = None) -> None:
     """Write rows (with ``_year``) as a new run, then a list of its partitions and the ``kept`` ones."""
     spark, run = rows.sparkSession, uuid4().hex
-    (rows.hint("rebalance", *PARTITION).write.partitionBy(*PARTITION).parquet(f"{root}/data/_run={run}"))
+    rows.hint("rebalance", *PARTITION).sortWithinPartitions(*PARTITION).write.parquet(f"{root}/data/_run={run}")
     written = spark.read.schema("server string, _year int").parquet(f"{root}/data/_run={run}").groupBy(*PARTITION).agg(
         F.count(F.lit(1)).alias("rows")).select(F.lit(run).alias("_run"), *PARTITION, "rows")
     known = read_existing(spark, f"{root}/partitions", LIST_SCHEMA)
