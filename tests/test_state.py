@@ -16,6 +16,7 @@ from fleetshift.jobs import catalog_jobs, migrate_jobs, row_jobs
 from fleetshift.operators.catalog import CATALOG_VIEWS, ceil_div
 from fleetshift.sources.catalog import Catalog
 from fleetshift.sources.schemas import CATALOG_SCHEMAS
+from fleetshift.workspace import rows_with_keys
 
 
 @pytest.fixture()
@@ -141,3 +142,15 @@ def test_load_waves_hold_an_hour_and_follow_references(spark, sf001):
             wave += slot != last
             assert r["wave"] == wave
             last, total = slot, total + r["bytes"]
+
+
+def test_rows_with_keys_moves_only_rows_that_may_match(spark):
+    rows = spark.range(1000).selectExpr("if(id % 10 = 0, NULL, id % 100) id", "array(cast(id % 3 AS string)) part", "id AS n")
+    keys = rows.where("n < 50").select("id", "part")
+    expected = {r["n"] for r in rows.collect() if r["id"] is not None and any(
+        (k % 100, str(k % 3)) == (r["id"], r["part"][0]) for k in range(50))}
+    for limits in ((100, 100), (10, 100), (10, 10)):
+        found = rows_with_keys(rows, keys, ["id", "part"], *limits)
+        assert sorted(r["n"] for r in found.collect()) == sorted(expected)
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert ("strategy=broadcast" in plan) == (limits != (10, 10))
