@@ -130,3 +130,15 @@ def test_copy_progress_adds_up_to_report(spark, sf001):
         w, j = totals.get(r["server"], (0, 0))
         totals[r["server"]] = (w + r["rows_written"], j + r["rows_rejected"])
     assert totals == {s: (r[1], r[2]) for s, r in report.items()}
+
+
+def test_a_unique_and_a_foreign_key_may_share_a_name(spark):
+    from fleetshift.operators import validate as V
+    spec = R.TableSpec("hr", "staff", tuple(R.ColumnSpec(c, i, "int", "int", None) for i, c in enumerate(["id", "boss"])))
+    rows = spark.createDataFrame([("s", 1, None), ("s", 1, 7), ("s", 2, 1), ("s", None, 2)], "server string, id int, boss int")
+    keys = spark.createDataFrame([("s", "k", True, ["id"])], "server string, constraint_name string, is_primary boolean, columns array<string>")
+    fks = spark.createDataFrame([("s", "k", "hr", "staff", ["boss"], ["id"])], "server string, constraint_name string, "
+                                "remote_schema string, remote_table string, columns array<string>, remote_columns array<string>")
+    found = V.violating_rows(rows, spec, keys, V.broken_keys(rows, keys, spec), fks, V.missing_parents(rows, fks, spec))
+    assert sorted(map(repr, found.select("id", "boss").collect())) == sorted(map(repr, [
+        *rows.where("id = 1 or id is null").select("id", "boss").collect(), *rows.where("boss = 7").select("id", "boss").collect()]))
