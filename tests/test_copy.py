@@ -132,6 +132,18 @@ def test_copy_progress_adds_up_to_report(spark, sf001):
     assert totals == {s: (r[1], r[2]) for s, r in report.items()}
 
 
+def test_many_tasks_write_the_report(spark):
+    spec = R.TableSpec("hr", "staff", (R.ColumnSpec("id", 1, "int", "int", None),))
+    rows = spark.range(40).selectExpr(
+        "concat('s', id) as server", "int(id) as id", "string(null) as partition_name", "string(null) as subpartition_name",
+        "named_struct('id', int(id)) as _raw", "array('cast:id') as reasons", "id % 2 = 0 as accepted")
+    target = M.CopyTarget(tempfile.mkdtemp(prefix="run-report-"))
+    M._write_servers(rows, target, spec, [])
+    files = spark.read.parquet(target.report).select(F.input_file_name()).distinct().collect()
+    assert len(files) == 40
+    assert len({os.path.basename(r[0]).split("-")[1] for r in files}) > 1
+
+
 def test_a_unique_and_a_foreign_key_may_share_a_name(spark):
     from fleetshift.operators import validate as V
     spec = R.TableSpec("hr", "staff", tuple(R.ColumnSpec(c, i, "int", "int", None) for i, c in enumerate(["id", "boss"])))
