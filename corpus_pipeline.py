@@ -53,7 +53,7 @@ def source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences of 4,096 tokens."""
-    return packing.pack(packing.token_pieces(docs, remembered=300_000))
+    return packing.pack(packing.token_pieces(docs, remembered=100_000))
 
 
 STAGES = [
