@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 import tempfile
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from fleetshift.llm import katz
 from fleetshift.llm.katz import END, held_out, pair_probability, score, train
 
 
@@ -59,3 +62,29 @@ def test_unknown_words_count_where_all_words_are_frequent(spark):
     known, unknown = [score(spark.createDataFrame([(t,)], "text string"), model).first()["score"]
                       for t in ("copies", "copies never seen")]
     assert unknown < known - 2
+
+
+@pytest.mark.parametrize("frequent", [0, 5, 1 << 20])
+def test_scores_add_up_over_pairs_of_frequent_and_rare_words(spark, monkeypatch, frequent):
+    monkeypatch.setattr(katz, "FREQUENT", frequent)
+    pick = random.Random(3)
+    texts = [" ".join(f"w{int(pick.paretovariate(0.7)) % 60}" for _ in range(pick.randrange(30))) for _ in range(60)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    model = train(docs.where("doc_id < 40"), folder())
+    pairs = [(i, a, b) for i, t in enumerate(texts)
+             for words in [[katz.xxhash.xxh3_64_intdigest(w.encode()) - 2 ** 63 for w in t.split()]]
+             for a, b in zip([END, *words], [*words, END])]
+    single = pair_probability(model, spark.createDataFrame(pairs, "doc_id long, before long, word long"))
+    expected = {r[0]: r[1:] for r in single.groupBy("doc_id").agg(
+        F.count("*"), F.count("known"), F.sum(F.log10("probability"))).collect()}
+    rows = score(docs, model).collect()
+    assert len(rows) == 60
+    assert all((r["n_tokens"], r["n_known"], r["score"]) == pytest.approx(expected[r["doc_id"]]) for r in rows)
+
+
+def test_the_model_takes_few_bytes_for_each_word(spark):
+    pick = random.Random(4)
+    texts = [(" ".join(f"w{int(pick.paretovariate(0.5)) % 5000}" for _ in range(1000)),) for _ in range(200)]
+    target = folder()
+    train(spark.createDataFrame(texts, "text string"), target)
+    assert sum(f.stat().st_size for f in Path(target).rglob("*.parquet")) < 6 * 200_000
