@@ -95,12 +95,12 @@ def snapshot_catalog(spark: SparkSession, source: str, snapshot_dir: str | None
     Returns (server, catalog_table, rows) read back from the snapshot.
     """
     target = snapshot_dir or job_dir(spark, source, "catalog")
-    counts, failures = S.snapshot_catalog(spark, source, target)
+    failures = S.snapshot_catalog(spark, source, target)
     if failures:
         from ..plans.log import append_log, log_rows
         append_log(log_rows(spark, [("*", "snapshot catalog", None, t, e, 1) for t, e in failures]),
                    target + "/log")
-    return counts
+    return S.snapshot_counts(S.read_snapshot(spark, target, tuple(t for t, _ in failures)))
 
 
 def build_catalog(spark: SparkSession, source: str, target: str | None = None,
@@ -112,7 +112,7 @@ def build_catalog(spark: SparkSession, source: str, target: str | None = None,
     """
     snap = snapshot_dir or job_dir(spark, source, "catalog")
     out = target or job_dir(spark, source, "catalog_tables")
-    failed = () if snapshot_dir else tuple(t for t, _ in S.snapshot_catalog(spark, source, snap)[1])
+    failed = () if snapshot_dir else tuple(t for t, _ in S.snapshot_catalog(spark, source, snap))
     cat = S.read_snapshot(spark, snap, failed)
     write_catalog_tables(cat, out)
     counts = [spark.read.schema(view(cat).schema).parquet(f"{out}/{name}").groupBy("server")

@@ -16,7 +16,7 @@ from fleetshift.jobs import catalog_jobs, migrate_jobs, row_jobs
 from fleetshift.operators.catalog import CATALOG_VIEWS, ceil_div
 from fleetshift.sources.catalog import Catalog
 from fleetshift.sources.schemas import CATALOG_SCHEMAS
-from fleetshift.workspace import rows_with_keys
+from fleetshift.workspace import rows_with_keys, work_root
 
 
 @pytest.fixture()
@@ -154,3 +154,19 @@ def test_rows_with_keys_moves_only_rows_that_may_match(spark):
         assert sorted(r["n"] for r in found.collect()) == sorted(expected)
         plan = found._jdf.queryExecution().optimizedPlan().toString()
         assert ("strategy=broadcast" in plan) == (limits != (10, 10))
+
+
+def test_reading_the_folders_of_many_servers_takes_few_tasks(spark):
+    work_root(spark)
+    few = 4 * spark.sparkContext.defaultParallelism
+    target = tempfile.mkdtemp(prefix="run-state-") + "/table"
+    rows = spark.range(2 * few + 40).withColumn("server", F.concat(F.lit("s"), "id"))
+    rows.coalesce(4).write.partitionBy("server").parquet(target)
+    spark.sparkContext.setJobGroup("listing", "list the folders")
+    found = spark.read.schema("id long, server string").parquet(target)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    tasks = [tracker.getStageInfo(stage).numTasks for job in tracker.getJobIdsForGroup("listing")
+             for stage in tracker.getJobInfo(job).stageIds]
+    assert tasks and max(tasks) <= few
+    assert found.count() == 2 * few + 40
