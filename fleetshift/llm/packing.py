@@ -10,6 +10,8 @@ numbered within their length and looked up in the plan.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import os
 from collections.abc import Iterator
 
@@ -128,6 +130,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, text: str = "tex
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), types)],
                     ["doc_id", "piece", "start", "length", "token_ids"])
+        release_memory()
 
     return docs.select(F.col(doc).cast("long"), text).mapInArrow(cut, PIECES)
 
@@ -153,6 +156,15 @@ def word_parts(word: str) -> tuple[str, str]:
     return (word, "") if "<|" in word or not stem[-1:].isalnum() else (stem, word[len(stem):])
 
 
+def release_memory() -> None:
+    """Return freed memory to the system; a worker process lives on after its task and would keep it."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim is not None:
+        trim(0)
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of the words it has met."""
 
@@ -179,7 +191,9 @@ class WordEncoder:
     @classmethod
     def forget(cls) -> None:
         """Free the encoders of this worker process; the next task that needs one makes it anew."""
-        cls._made.clear()
+        if cls._made:
+            cls._made.clear()
+            release_memory()
 
     def encoded(self, parts: list[str]) -> Iterator[tuple[str, bytes]]:
         """Each part with its ids.

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import os
 import random
+import subprocess
+import sys
 from collections import defaultdict
 from itertools import combinations
 
@@ -84,3 +86,27 @@ def test_words_that_hold_the_separator_keep_their_ids():
         for text, data in zip(texts, encoder.texts([t.encode() for t in texts])):
             assert np.frombuffer(data, "<u4").tolist() == encoder.tokenizer.encode(
                 text, add_special_tokens=False).ids
+
+
+def test_a_forgotten_encoder_leaves_no_memory_behind():
+    """In a process of its own, as a worker has; the words are made up for the test."""
+    code = """
+import os
+from fleetshift.llm.packing import WordEncoder
+
+def used():
+    return int(open("/proc/self/statm").read().split()[1])
+
+encoder = WordEncoder.shared(os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json", 10**6)
+encoder.texts([b"some words"])
+before = used()
+for at in range(0, 300_000, 1000):
+    encoder.texts([" ".join(f"w{i * 7919:x}" for i in range(at, at + 1000)).encode()])
+most = used()
+del encoder
+WordEncoder.forget()
+print((used() - before) / (most - before))
+"""
+    found = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True,
+                           env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    assert float(found.stdout) < 0  # less than with the encoder's tokenizer alone, which is freed too
